@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import baseline, metrics, monitor
+from cardwatch.plans import dashboard, summaries
+from cardwatch.session import scratch_path
+from cardwatch.sources import transactions as txsrc
 from cardwatch.sources.transactions import read_transactions
 
 
@@ -64,3 +67,126 @@ def anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_testing_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monitor: every merchant-minute scored, with severity, alert and reasons."""
     return monitor.card_testing_monitor(transactions(spark, tables_dir))
+
+
+# --- dashboard and reports -------------------------------------------------
+
+def _monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitor.card_testing_monitor(transactions(spark, tables_dir))
+
+
+def monitor_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the monitor as analytics.vw_card_testing_monitor and read it back."""
+    return dashboard.monitor_view(spark, table_path(tables_dir, "payment_txns"))
+
+
+def monitor_alerts_only(spark: SparkSession, tables_dir: str, enabled: bool = True) -> DataFrame:
+    """Dashboard alert switch: only alerting minutes when enabled."""
+    return dashboard.only_alerts(_monitor(spark, tables_dir), enabled).select(*dashboard.DASHBOARD_COLUMNS)
+
+
+def monitor_min_severity(spark: SparkSession, tables_dir: str, minimum: int = 2,
+                         alerts_only: bool = False) -> DataFrame:
+    """Dashboard severity filter."""
+    return (dashboard.min_severity(_monitor(spark, tables_dir), minimum, alerts_only)
+            .select(*dashboard.DASHBOARD_COLUMNS))
+
+
+def monitor_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All monitor rows ranked newest minute first."""
+    return dashboard.monitor_newest_first(_monitor(spark, tables_dir))
+
+
+def dashboard_table(spark: SparkSession, tables_dir: str, alerts_only: bool = True,
+                    minimum: int = 1) -> DataFrame:
+    """Alerts of at least a severity, newest first."""
+    return dashboard.dashboard_table(_monitor(spark, tables_dir), alerts_only, minimum)
+
+
+def volume_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute volume, alerting merchants and spike marks for the volume chart."""
+    return dashboard.volume_timeline(_monitor(spark, tables_dir))
+
+
+def flagged_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions behind every alert."""
+    tx = transactions(spark, tables_dir)
+    return dashboard.flagged_transactions(tx, monitor.card_testing_monitor(tx))
+
+
+def monitor_for_days(spark: SparkSession, tables_dir: str, first_day: str = "2024-05-06",
+                     last_day: str = "2024-05-06") -> DataFrame:
+    """Monitor rows of a day range, scored against the whole history."""
+    return dashboard.monitor_for_days(_monitor(spark, tables_dir), first_day, last_day)
+
+
+def monitor_with_settings(spark: SparkSession, tables_dir: str, z: float = 2.5, min_volume: int = 5,
+                          low_below: float = 5.0, scale_factor: float = 1.4826) -> DataFrame:
+    """The monitor with tuned thresholds."""
+    return monitor.monitor_with_settings(transactions(spark, tables_dir), z, min_volume,
+                                         low_below, scale_factor)
+
+
+def trailing_baseline_monitor(spark: SparkSession, tables_dir: str, window_minutes: int = 60) -> DataFrame:
+    """The monitor with a baseline of the trailing window_minutes only."""
+    return monitor.trailing_baseline_monitor(transactions(spark, tables_dir), window_minutes)
+
+
+def merchant_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant: traffic, alerting minutes, worst severity, first and last alert."""
+    return summaries.merchant_alert_summary(_monitor(spark, tables_dir))
+
+
+def alert_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how often each metric caused an alert."""
+    return summaries.alert_reason_counts(_monitor(spark, tables_dir))
+
+
+def merchant_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily health per merchant."""
+    tx = transactions(spark, tables_dir)
+    return summaries.merchant_daily_summary(tx, monitor.card_testing_monitor(tx))
+
+
+def top_declining_sources(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The source IPs with the most declined low-value attempts."""
+    return summaries.top_declining_sources(transactions(spark, tables_dir), k)
+
+
+def source_hourly_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source IP and hour: attempts, cards, merchants, declines, low values."""
+    return summaries.source_hourly_fanout(transactions(spark, tables_dir))
+
+
+def source_merchant_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source IP and day, sources that reach two or more merchants."""
+    return summaries.source_merchant_spread(transactions(spark, tables_dir))
+
+
+# --- transaction table hygiene -------------------------------------------------
+
+def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging table with its declared seven-column schema."""
+    return transactions(spark, tables_dir)
+
+
+def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions with stored copies collapsed."""
+    return txsrc.dedup_transactions(transactions(spark, tables_dir))
+
+
+def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids stored more than once."""
+    return txsrc.duplicate_transactions(transactions(spark, tables_dir))
+
+
+def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality report of the staging table."""
+    return txsrc.validate_transactions(transactions(spark, tables_dir))
+
+
+def store_transactions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the staging rows as a day-partitioned, clustered table and read it back."""
+    target = scratch_path(spark, "transactions_by_day")
+    version = txsrc.store_transactions_by_day(transactions(spark, tables_dir), target)
+    return txsrc.read_stored_transactions(spark, version)
