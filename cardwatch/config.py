@@ -65,7 +65,7 @@ class RuleSettings:
     declines_min: int = 5
     decline_rate: float = 0.5
     distinct_cards_min: int = 8
-    bucket_seconds: int = 300
+    bucket_seconds: int = 120
 
     def __post_init__(self) -> None:
         if self.bucket_seconds < self.window_seconds:

@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import baseline, metrics, monitor
-from cardwatch.plans import dashboard, summaries
+from cardwatch.plans import audit, dashboard, summaries
 from cardwatch.session import scratch_path
+from cardwatch.sources import messages as msgsrc
 from cardwatch.sources import transactions as txsrc
-from cardwatch.sources.transactions import read_transactions
+from cardwatch.sources.tables import write_version
+from cardwatch.sources.transactions import read_labels, read_transactions
+from cardwatch.streaming import ingest
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -190,3 +193,78 @@ def store_transactions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
     target = scratch_path(spark, "transactions_by_day")
     version = txsrc.store_transactions_by_day(transactions(spark, tables_dir), target)
     return txsrc.read_stored_transactions(spark, version)
+
+
+# --- messages and ingest ---------------------------------------------------------
+
+def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return msgsrc.read_messages(spark, table_path(tables_dir, "payment_messages"))
+
+
+def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered message with typed fields, label and rejection reason."""
+    return msgsrc.decode_messages(messages(spark, tables_dir))
+
+
+def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages, written to a quarantine table and read back."""
+    target = scratch_path(spark, "quarantine")
+    version = write_version(msgsrc.quarantine_messages(messages(spark, tables_dir)), target)
+    return spark.read.schema(msgsrc.QUARANTINE_SCHEMA).parquet(version)
+
+
+def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ingest job: validated rows by UTC day, rejects quarantined, checkpointed."""
+    return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
+                         scratch_path(spark, "ingest"))
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic appended continuously to the day-partitioned table (run until caught up)."""
+    return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
+                         scratch_path(spark, "stream_ingest"), max_files_per_trigger=1)
+
+
+def stream_ingest_dedup(spark: SparkSession, tables_dir: str, delay: str = "10 minutes") -> DataFrame:
+    """Streaming ingest that drops repeated deliveries of a transaction within a delay."""
+    return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
+                         scratch_path(spark, "stream_ingest_dedup"), dedup_delay=delay)
+
+
+def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored transactions turned back into topic messages, written to a message sink."""
+    labels = read_labels(spark, table_path(tables_dir, "attack_labels"))
+    encoded = msgsrc.encode_messages(transactions(spark, tables_dir), labels)
+    version = write_version(encoded, scratch_path(spark, "encoded_messages"))
+    return spark.read.parquet(version).select("transaction_id", "value", "attributes")
+
+
+def message_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions delivered more than once on the topic."""
+    return msgsrc.message_retries(msgsrc.decode_messages(messages(spark, tables_dir)))
+
+
+def publish_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily late and early message counts."""
+    return msgsrc.publish_delays(msgsrc.decode_messages(messages(spark, tables_dir)))
+
+
+def publish_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delay percentiles, to choose the streaming watermark."""
+    return msgsrc.publish_delay_quantiles(msgsrc.decode_messages(messages(spark, tables_dir)))
+
+
+def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
+                         scratch_path(spark, "ingest"), with_publish_time=True)
+
+
+def monitor_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2024-05-06 00:10:00") -> DataFrame:
+    """The monitor as it stood at as_of (UTC), from the messages published by then."""
+    return audit.monitor_as_of(_ingested(spark, tables_dir), as_of)
+
+
+def alert_restatements(spark: SparkSession, tables_dir: str,
+                       as_of: str = "2024-05-06 00:10:00") -> DataFrame:
+    """Merchant-minutes whose alert or severity changed since as_of (UTC)."""
+    return audit.alert_restatements(_ingested(spark, tables_dir), as_of)

@@ -26,6 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
     fs, hpath, jvm = _fs(spark, table_dir)
