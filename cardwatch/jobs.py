@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.operators import baseline, metrics, monitor
-from cardwatch.plans import audit, dashboard, summaries
+from pyspark.sql import functions as F
+
+from cardwatch.operators import baseline, metrics, monitor, rules, sessions
+from cardwatch.plans import accuracy, audit, dashboard, feed, summaries
 from cardwatch.session import scratch_path
 from cardwatch.sources import messages as msgsrc
 from cardwatch.sources import transactions as txsrc
@@ -268,3 +270,80 @@ def alert_restatements(spark: SparkSession, tables_dir: str,
                        as_of: str = "2024-05-06 00:10:00") -> DataFrame:
     """Merchant-minutes whose alert or severity changed since as_of (UTC)."""
     return audit.alert_restatements(_ingested(spark, tables_dir), as_of)
+
+
+# --- per-transaction rules ---------------------------------------------------------
+
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_labels(spark, table_path(tables_dir, "attack_labels"))
+
+
+def rule_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose source made 10 or more attempts in the trailing minute."""
+    return rules.rule_velocity(transactions(spark, tables_dir))
+
+
+def rule_low_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose source made mostly low-value attempts in the trailing minute."""
+    return rules.rule_low_value(transactions(spark, tables_dir))
+
+
+def rule_declines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose source had mostly declines in the trailing minute."""
+    return rules.rule_declines(transactions(spark, tables_dir))
+
+
+def rule_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose source tried 8 or more cards in the trailing minute."""
+    return rules.rule_distinct_cards(transactions(spark, tables_dir))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule-only fraud verdict and reasons per transaction."""
+    return rules.rule_verdicts(transactions(spark, tables_dir))
+
+
+def event_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model feature rows per transaction with the producer's label."""
+    return rules.event_features(transactions(spark, tables_dir), labels(spark, tables_dir))
+
+
+def _flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.rule_verdicts_full(transactions(spark, tables_dir))
+
+
+def attack_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged transactions merged into attack windows per merchant and source."""
+    verdicts = _flagged(spark, tables_dir)
+    return sessions.attack_windows(verdicts.where(F.col("is_fraud") & F.col("merchant_id").isNotNull()))
+
+
+def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert feed, published to a message sink and read back."""
+    verdicts = _flagged(spark, tables_dir)
+    windows = sessions.attack_windows(verdicts.where(F.col("is_fraud") & F.col("merchant_id").isNotNull()))
+    version = write_version(feed.alert_messages(verdicts, windows), scratch_path(spark, "alert_feed"))
+    return spark.read.parquet(version).select("kind", "key", "value")
+
+
+def rule_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall of each rule against the labels."""
+    return accuracy.rule_accuracy(_flagged(spark, tables_dir), labels(spark, tables_dir))
+
+
+def rule_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of each rule over a grid of thresholds."""
+    from cardwatch.operators.rolling import source_frame_features
+    feats = source_frame_features(transactions(spark, tables_dir))
+    return accuracy.rule_threshold_sweep(feats, labels(spark, tables_dir))
+
+
+def monitor_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes per outcome of the monitor's alerts against labelled attack minutes."""
+    tx = transactions(spark, tables_dir)
+    return accuracy.monitor_accuracy(monitor.card_testing_monitor(tx), tx, labels(spark, tables_dir))
+
+
+def monitor_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert counts and label agreement over a grid of z and volume gates."""
+    return accuracy.monitor_threshold_sweep(transactions(spark, tables_dir), labels(spark, tables_dir))
