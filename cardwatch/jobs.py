@@ -10,12 +10,14 @@ Parameters default to the settings the jobs are deployed with.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
 from cardwatch.operators import baseline, metrics, monitor, rules, sessions
-from cardwatch.plans import accuracy, audit, dashboard, feed, summaries
+from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, summaries
 from cardwatch.session import scratch_path
 from cardwatch.sources import messages as msgsrc
 from cardwatch.sources import transactions as txsrc
@@ -347,3 +349,37 @@ def monitor_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitor_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert counts and label agreement over a grid of z and volume gates."""
     return accuracy.monitor_threshold_sweep(transactions(spark, tables_dir), labels(spark, tables_dir))
+
+
+# --- alert log ---------------------------------------------------------------------
+
+def alert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alert_log.read_log(spark, table_path(tables_dir, "alert_events")).select(*alert_log.LOG_COLUMNS)
+
+
+def alert_log_append(spark: SparkSession, tables_dir: str,
+                     recorded_at: str = "2024-05-08 00:00:00") -> DataFrame:
+    """Append this run's new alerts to a copy of the alert log; return the appended rows."""
+    log_dir = scratch_path(spark, "alert_log")
+    alert_events(spark, tables_dir).write.parquet(log_dir)
+    return alert_log.append_alerts(spark, _monitor(spark, tables_dir), log_dir, recorded_at)
+
+
+def alert_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The old alert log cleaned to one first record per merchant-minute, stored as a new version."""
+    cleaned = alert_log.dedup_log(alert_events(spark, tables_dir))
+    return spark.read.parquet(write_version(cleaned, scratch_path(spark, "alert_log_clean")))
+
+
+def alert_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current alerts against the logged ones: new, gone, changed, same."""
+    return alert_log.alert_drift(_monitor(spark, tables_dir), alert_events(spark, tables_dir))
+
+
+def alert_log_backfill(spark: SparkSession, tables_dir: str, first: str = "2024-05-06T00:05:00+00:00",
+                       last: str = "2024-05-08T00:00:00+00:00", every_minutes: int = 5) -> DataFrame:
+    """The alert log a five-minute schedule would have written, rebuilt with resumable chunks."""
+    runs = alert_log.run_schedule(datetime.fromisoformat(first), datetime.fromisoformat(last),
+                                  timedelta(minutes=every_minutes))
+    return alert_log.backfill_in_chunks(spark, transactions(spark, tables_dir), runs,
+                                        scratch_path(spark, "alert_log_backfill"))

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from cardwatch.deploy import ship_package
 from cardwatch.session import SESSION_DEFAULTS
 
 PROJECT_TABLES = ("payment_txns", "payment_messages", "attack_labels", "alert_events")
@@ -37,6 +38,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(scratch)
+    ship_package(session, scratch)
     yield session
     session.stop()
 
