@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from cardwatch.operators import baseline, metrics, monitor, rules, sessions
+from cardwatch.operators import baseline, metrics, model, monitor, rules, sessions
 from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, summaries
 from cardwatch.session import scratch_path
 from cardwatch.sources import messages as msgsrc
@@ -383,3 +383,47 @@ def alert_log_backfill(spark: SparkSession, tables_dir: str, first: str = "2024-
                                   timedelta(minutes=every_minutes))
     return alert_log.backfill_in_chunks(spark, transactions(spark, tables_dir), runs,
                                         scratch_path(spark, "alert_log_backfill"))
+
+
+# --- attack model ------------------------------------------------------------------
+
+def _model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, labels and rule verdicts of every transaction, materialised once.
+
+    Training scans its input several times (split point, bagging, scoring), so
+    the frame is checkpointed to the session's checkpoint folder first.
+    """
+    frame = rules.event_features(transactions(spark, tables_dir), labels(spark, tables_dir),
+                                 with_verdicts=True)
+    return frame.checkpoint(eager=True)
+
+
+def _trained(spark: SparkSession, tables_dir: str, seed: int = 42):
+    frame = _model_frame(spark, tables_dir)
+    settings = model.ForestSettings(seed=seed)
+    fitted, test, cut = model.train_and_test(frame, settings, scratch_path(spark, "attack_model"))
+    return frame, fitted, test
+
+
+def train_attack_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Train the forest on the earlier 70% of labelled rows; scores of the later 30%."""
+    _, _, test = _trained(spark, tables_dir, seed)
+    return test.select("transaction_id", "timestamp", "is_attack", "score")
+
+
+def attack_model_scores(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Every transaction scored by the trained forest."""
+    frame, fitted, _ = _trained(spark, tables_dir, seed)
+    return model.score(frame, fitted).select("transaction_id", "timestamp", "score")
+
+
+def hybrid_verdicts(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Rules first, the forest for the rest, fraud at a score of 0.5."""
+    frame, fitted, _ = _trained(spark, tables_dir, seed)
+    return model.hybrid_verdicts(model.score(frame, fitted))
+
+
+def model_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Held-out quality of the forest: counts, ROC area, precision and recall."""
+    _, _, test = _trained(spark, tables_dir, seed)
+    return model.evaluation(test)

@@ -67,20 +67,22 @@ def rule_verdicts(tx: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> Data
 
 
 def event_features(tx: DataFrame, labels: DataFrame | None = None,
-                   settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
+                   settings: RuleSettings = DEFAULT_RULES, with_verdicts: bool = False) -> DataFrame:
     """Model inputs per transaction, with the producer's label where one exists.
 
     The label join is an equality join on transaction_id; labels hold one row
-    per id, so rows never multiply.
+    per id, so rows never multiply.  With with_verdicts the rule verdict
+    (is_fraud, reasons) is kept too, so rules and model share one frame.
     """
-    ruled = with_rules(tx, settings)
+    ruled = rule_verdicts_full(tx, settings) if with_verdicts else with_rules(tx, settings)
     _, hour, _ = minute_parts("timestamp")
+    extra = ["is_fraud", "reasons"] if with_verdicts else []
     feats = ruled.select(
         "transaction_id", "timestamp", "window_count",
         decline_rate().alias("decline_rate"), "distinct_cards",
         F.try_divide(F.col("low_count").cast("double"), F.col("window_count").cast("double"))
         .alias("low_share"),
-        "amount", hour.alias("hour_of_day"))
+        "amount", hour.alias("hour_of_day"), *extra)
     if labels is None:
         return feats.withColumn("is_attack", F.lit(None).cast("boolean"))
     lab = labels.select(F.col("transaction_id").alias("_lid"), F.col("is_attack"))
