@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from cardwatch.operators import baseline, metrics, model, monitor, rules, sessions
+from cardwatch.operators import approx, baseline, metrics, model, monitor, rules, sessions
 from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, summaries
 from cardwatch.session import scratch_path
 from cardwatch.sources import messages as msgsrc
@@ -427,3 +427,30 @@ def model_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     """Held-out quality of the forest: counts, ROC area, precision and recall."""
     _, _, test = _trained(spark, tables_dir, seed)
     return model.evaluation(test)
+
+
+# --- approximate variants --------------------------------------------------------------
+
+def approx_minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute metrics with sketched distinct counts."""
+    return approx.approx_minute_metrics(transactions(spark, tables_dir)).select(*approx.APPROX_MINUTE_COLUMNS)
+
+
+def approx_merchant_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-merchant medians from a quantile sketch over the exact minute metrics."""
+    return approx.approx_merchant_medians(metrics.minute_metrics(transactions(spark, tables_dir)))
+
+
+def approx_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitor with sketched distinct counts, medians and MADs."""
+    return approx.approx_monitor(transactions(spark, tables_dir))
+
+
+def approx_top_sources(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The busiest source IPs found in one pass."""
+    return approx.approx_top_sources(transactions(spark, tables_dir), k)
+
+
+def approx_distinct_cards_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source IP and day, about how many distinct cards it tried."""
+    return approx.approx_distinct_cards_per_source(transactions(spark, tables_dir))
