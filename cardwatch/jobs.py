@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import approx, baseline, metrics, model, monitor, rules, sessions
-from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, summaries
+from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, refresh, summaries
 from cardwatch.session import scratch_path
 from cardwatch.sources import messages as msgsrc
 from cardwatch.sources import transactions as txsrc
 from cardwatch.sources.tables import write_version
 from cardwatch.sources.transactions import read_labels, read_transactions
 from cardwatch.streaming import ingest
+from cardwatch.streaming import monitor as stream_monitor_mod
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -454,3 +455,35 @@ def approx_top_sources(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 def approx_distinct_cards_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source IP and day, about how many distinct cards it tried."""
     return approx.approx_distinct_cards_per_source(transactions(spark, tables_dir))
+
+
+# --- stored monitor --------------------------------------------------------------------
+
+def monitor_table_refresh(spark: SparkSession, tables_dir: str, cutoff: str = "2024-05-06 00:10:00") -> DataFrame:
+    """Stored monitor built from rows before cutoff, then merged with the rest."""
+    return refresh.monitor_table_refresh(spark, transactions(spark, tables_dir), cutoff,
+                                         scratch_path(spark, "monitor_store"))
+
+
+# --- streaming monitor ---------------------------------------------------------------
+
+def _stream_monitor(spark: SparkSession, tables_dir: str, name: str, **kwargs):
+    live = stream_monitor_mod.StreamingMonitor(spark, scratch_path(spark, name), **kwargs)
+    return live.run(table_path(tables_dir, "payment_txns"))
+
+
+def stream_minute_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute metrics kept current by the live stream, late rows included."""
+    live = _stream_monitor(spark, tables_dir, "stream_minute_metrics", keep_alert_log=False,
+                           keep_timeline=False)
+    return live.minute_metrics()
+
+
+def stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitor run continuously over the stream; its stored, rescored history."""
+    return _stream_monitor(spark, tables_dir, "stream_monitor").monitor()
+
+
+def stream_volume_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live per-minute volume timeline, rebuilt after every micro-batch."""
+    return _stream_monitor(spark, tables_dir, "stream_volume_timeline").volume_timeline()
