@@ -61,6 +61,11 @@ def _array_median(arr: Column) -> Column:
     return F.when(n > 0, (lo + hi) / F.lit(2.0))
 
 
+def _distance_from(center: Column):
+    """One-argument lambda for F.transform: |v - center|."""
+    return lambda v: F.abs(v - center)
+
+
 def trailing_baseline_monitor(tx: DataFrame, window_minutes: int = 60,
                               settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
     """Monitor variant whose baseline ages out.
@@ -74,7 +79,7 @@ def trailing_baseline_monitor(tx: DataFrame, window_minutes: int = 60,
     """
     metrics = minute_metrics(tx, settings)
     start = unix_micros(minute_start())
-    w = (Window.partitionBy("merchant_id").orderBy(start)
+    w = (Window.partitionBy("merchant_id", F.col("date").isNull()).orderBy(start)
          .rangeBetween(-(window_minutes * MICROS_PER_MINUTE) + 1, 0))
     framed = metrics.select(
         "*", *[F.collect_list(F.col(m)).over(w).alias(f"_vals_{m}") for m, _ in METRICS])
@@ -82,7 +87,7 @@ def trailing_baseline_monitor(tx: DataFrame, window_minutes: int = 60,
     for m, direction in METRICS:
         vals = F.col(f"_vals_{m}")
         med = _array_median(vals)
-        mad = _array_median(F.transform(vals, lambda v, med=med: F.abs(v - med)))
+        mad = _array_median(F.transform(vals, _distance_from(med)))
         sd = mad * F.lit(float(settings.scale_factor))
         score = robust_score(F.col(m), med, sd, direction)
         cols.append(F.when(F.col("date").isNotNull(), flag_column(score, settings.z))

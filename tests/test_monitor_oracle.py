@@ -27,3 +27,11 @@ def test_matches_reference_sql(spark, folder, name, job, sql):
     from .conftest import tables_dir
     path = tables_dir(folder)
     assert_same_rows(job(spark, path), duck_for(path), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trailing_baseline_matches_reference_sql(spark, folder):
+    from .conftest import tables_dir
+    path = tables_dir(folder)
+    assert_same_rows(jobs.trailing_baseline_monitor(spark, path), duck_for(path),
+                     monitor_sql.TRAILING_BASELINE_MONITOR_SQL)
