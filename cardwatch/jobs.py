@@ -25,6 +25,7 @@ from cardwatch.sources.tables import write_version
 from cardwatch.sources.transactions import read_labels, read_transactions
 from cardwatch.streaming import ingest
 from cardwatch.streaming import monitor as stream_monitor_mod
+from cardwatch.streaming.verdicts import StreamingVerdicts
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -487,3 +488,35 @@ def stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_volume_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live per-minute volume timeline, rebuilt after every micro-batch."""
     return _stream_monitor(spark, tables_dir, "stream_volume_timeline").volume_timeline()
+
+
+# --- streaming rules, windows, feed and model ---------------------------------------
+
+def _stream_verdicts(spark: SparkSession, tables_dir: str, name: str, **kwargs) -> StreamingVerdicts:
+    live = StreamingVerdicts(spark, scratch_path(spark, name), **kwargs)
+    return live.run(table_path(tables_dir, "payment_txns"))
+
+
+def stream_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule verdicts emitted once each as the stream's watermark passes them,
+    plus the provisional verdicts of rows still ahead of it (settled = false)."""
+    return _stream_verdicts(spark, tables_dir, "stream_verdicts").verdicts()
+
+
+def stream_attack_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attack windows built from the stream's flagged rows: closed ones and those still open."""
+    return _stream_verdicts(spark, tables_dir, "stream_attack_windows").windows()
+
+
+def stream_alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages published while the stream ran: one per flagged row and per closed window."""
+    return _stream_verdicts(spark, tables_dir, "stream_alert_messages").messages()
+
+
+def stream_model_scores(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """The trained forest's score of every transaction as the stream settles it."""
+    path = scratch_path(spark, "attack_model")
+    model.train_and_test(_model_frame(spark, tables_dir), model.ForestSettings(seed=seed), path)
+    live = _stream_verdicts(spark, tables_dir, "stream_model_scores", model_path=path)
+    return live.verdicts().select("transaction_id", "timestamp", "merchant_id", "source_ip",
+                                  "model_score", "score", "is_fraud", "settled")

@@ -120,6 +120,6 @@ def rule_flags(features: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> D
 RULE_NAMES = ("velocity", "low_value", "declines", "distinct_cards")
 
 
-def with_rules(tx: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
-    """Transactions with frame features and the four rule flags."""
-    return rule_flags(source_frame_features(tx.select(*TXN_FIELDS), settings), settings)
+def with_rules(tx: DataFrame, settings: RuleSettings = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Transactions with frame features and the four rule flags (plus the `keep` columns)."""
+    return rule_flags(source_frame_features(tx.select(*TXN_FIELDS, *keep), settings), settings)

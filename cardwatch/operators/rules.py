@@ -50,9 +50,10 @@ def reasons_column() -> F.Column:
                                      for name in RULE_NAMES])).cast("array<string>")
 
 
-def rule_verdicts_full(tx: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> DataFrame:
+def rule_verdicts_full(tx: DataFrame, settings: RuleSettings = DEFAULT_RULES,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """All transaction columns with rule flags, score (1.0 or 0.0), is_fraud and reasons."""
-    ruled = with_rules(tx, settings)
+    ruled = with_rules(tx, settings, keep)
     any_flag = (F.col("flag_velocity") | F.col("flag_low_value") | F.col("flag_declines")
                 | F.col("flag_distinct_cards"))
     score = F.when(any_flag, F.lit(1.0)).otherwise(F.lit(0.0))
@@ -66,6 +67,16 @@ def rule_verdicts(tx: DataFrame, settings: RuleSettings = DEFAULT_RULES) -> Data
                                                    "source_ip", "score", "is_fraud", "reasons")
 
 
+def model_inputs() -> list[F.Column]:
+    """The model's six inputs from a frame with rule features: volume, decline rate,
+    distinct cards, low-value share, amount and UTC hour of day."""
+    _, hour, _ = minute_parts("timestamp")
+    return [F.col("window_count"), decline_rate().alias("decline_rate"), F.col("distinct_cards"),
+            F.try_divide(F.col("low_count").cast("double"), F.col("window_count").cast("double"))
+            .alias("low_share"),
+            F.col("amount"), hour.alias("hour_of_day")]
+
+
 def event_features(tx: DataFrame, labels: DataFrame | None = None,
                    settings: RuleSettings = DEFAULT_RULES, with_verdicts: bool = False) -> DataFrame:
     """Model inputs per transaction, with the producer's label where one exists.
@@ -75,14 +86,8 @@ def event_features(tx: DataFrame, labels: DataFrame | None = None,
     (is_fraud, reasons) is kept too, so rules and model share one frame.
     """
     ruled = rule_verdicts_full(tx, settings) if with_verdicts else with_rules(tx, settings)
-    _, hour, _ = minute_parts("timestamp")
     extra = ["is_fraud", "reasons"] if with_verdicts else []
-    feats = ruled.select(
-        "transaction_id", "timestamp", "window_count",
-        decline_rate().alias("decline_rate"), "distinct_cards",
-        F.try_divide(F.col("low_count").cast("double"), F.col("window_count").cast("double"))
-        .alias("low_share"),
-        "amount", hour.alias("hour_of_day"), *extra)
+    feats = ruled.select("transaction_id", "timestamp", *model_inputs(), *extra)
     if labels is None:
         return feats.withColumn("is_attack", F.lit(None).cast("boolean"))
     lab = labels.select(F.col("transaction_id").alias("_lid"), F.col("is_attack"))
