@@ -52,20 +52,14 @@ def monitor_with_settings(tx: DataFrame, z: float = 3.0, min_volume: int = 10,
                                                     low_below=low_below, scale_factor=scale_factor))
 
 
-def _array_median(arr: Column) -> Column:
-    """Interpolated median of a non-empty array of doubles; NULL for an empty one."""
-    s = F.array_sort(arr)
+def _sorted_median(s: Column) -> Column:
+    """Interpolated median of an ascending array of doubles; NULL for an empty one."""
     n = F.size(s)
     lo = F.element_at(s, F.floor((n + 1) / 2).cast("int"))
     hi = F.element_at(s, F.floor(n / 2).cast("int") + 1)
     return F.when(n > 0, (lo + hi) / F.lit(2.0))
 
 
-def _distance_from(center: Column):
-    """One-argument lambda for F.transform: |v - center|."""
-    return lambda v: F.abs(v - center)
-
-
 def trailing_baseline_monitor(tx: DataFrame, window_minutes: int = 60,
                               settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
     """Monitor variant whose baseline ages out.
@@ -76,23 +70,31 @@ def trailing_baseline_monitor(tx: DataFrame, window_minutes: int = 60,
     at most window_minutes values, which are gathered into an array; median and
     MAD are then computed with array functions, because the MAD of each minute
     is taken around that minute's own median.
+
+    Each frame is sorted once, its median becomes a column of its own, and the
+    deviations take that median through zip_with rather than inside a lambda, so
+    the work per minute stays O(w log w) instead of re-sorting per element.
     """
     metrics = minute_metrics(tx, settings)
     start = unix_micros(minute_start())
     w = (Window.partitionBy("merchant_id", F.col("date").isNull()).orderBy(start)
          .rangeBetween(-(window_minutes * MICROS_PER_MINUTE) + 1, 0))
     framed = metrics.select(
-        "*", *[F.collect_list(F.col(m)).over(w).alias(f"_vals_{m}") for m, _ in METRICS])
+        "*", *[F.sort_array(F.collect_list(F.col(m)).over(w)).alias(f"_vals_{m}") for m, _ in METRICS])
+    centred = framed.select(
+        "*", *[_sorted_median(F.col(f"_vals_{m}")).alias(f"_med_{m}") for m, _ in METRICS])
+    spread = centred.select("*", *[
+        F.sort_array(F.zip_with(F.col(f"_vals_{m}"),
+                                F.array_repeat(F.col(f"_med_{m}"), F.size(F.col(f"_vals_{m}"))),
+                                lambda v, c: F.abs(v - c))).alias(f"_dev_{m}")
+        for m, _ in METRICS])
     cols = []
     for m, direction in METRICS:
-        vals = F.col(f"_vals_{m}")
-        med = _array_median(vals)
-        mad = _array_median(F.transform(vals, _distance_from(med)))
-        sd = mad * F.lit(float(settings.scale_factor))
-        score = robust_score(F.col(m), med, sd, direction)
+        sd = _sorted_median(F.col(f"_dev_{m}")) * F.lit(float(settings.scale_factor))
+        score = robust_score(F.col(m), F.col(f"_med_{m}"), sd, direction)
         cols.append(F.when(F.col("date").isNotNull(), flag_column(score, settings.z))
                     .otherwise(F.lit(False)).alias(f"flag_{m}"))
-    flagged = framed.select(*MINUTE_METRIC_COLUMNS, *cols)
+    flagged = spread.select(*MINUTE_METRIC_COLUMNS, *cols)
     return flagged.select(*MINUTE_METRIC_COLUMNS, *verdict_columns(settings))
 
 
