@@ -167,6 +167,11 @@ def source_hourly_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.source_hourly_fanout(transactions(spark, tables_dir))
 
 
+def card_merchant_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card and UTC hour, cards tried at two or more merchants."""
+    return summaries.card_merchant_spread(transactions(spark, tables_dir))
+
+
 def source_merchant_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source IP and day, sources that reach two or more merchants."""
     return summaries.source_merchant_spread(transactions(spark, tables_dir))

@@ -120,6 +120,20 @@ SELECT source_ip, date, count(*) AS attempts, count(DISTINCT merchant) AS mercha
   count(*) FILTER (WHERE amount < 10) AS low_value
 FROM cleaned GROUP BY source_ip, date HAVING count(DISTINCT merchant) >= 2"""
 
+CARD_MERCHANT_SPREAD_SQL = """
+WITH cleaned AS (
+  SELECT upper(card_id) AS card, date_trunc('hour', "timestamp") AS hour_start,
+    lower(regexp_replace(nfc_normalize(merchant_id), '^\\s+|\\s+$', '', 'g')) AS merchant,
+    lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'declined' AS is_declined,
+    amount, "timestamp"
+  FROM payment_txns WHERE card_id IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT card, hour_start, count(*) AS attempts, count(DISTINCT merchant) AS merchants,
+  count(*) FILTER (WHERE is_declined) AS declined,
+  count(*) FILTER (WHERE amount < 10) AS low_value,
+  min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM cleaned GROUP BY card, hour_start HAVING count(DISTINCT merchant) >= 2"""
+
 DUPLICATE_TRANSACTIONS_SQL = """
 SELECT transaction_id, count(*) AS copies,
   count(DISTINCT (transaction_id, "timestamp", amount, merchant_id, card_id, source_ip, status)) AS variants,

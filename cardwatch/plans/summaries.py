@@ -101,6 +101,35 @@ def source_hourly_fanout(tx: DataFrame, low_below: float = LOW_VALUE_BELOW) -> D
                  F.count_if(F.col("amount") < F.lit(low_below)).alias("low_value")))
 
 
+def card_merchant_spread(tx: DataFrame, min_merchants: int = 2,
+                         low_below: float = LOW_VALUE_BELOW) -> DataFrame:
+    """Per card and UTC hour: attempts, merchants and declines, for cards tried at several merchants.
+
+    A stolen card being checked is often tried at more than one merchant in a
+    short span, which no single merchant's monitor can see.  Merchants are
+    compared after the same cleaning as in source_merchant_spread.  The group is
+    (card, hour), so a card that holds many rows is still combined map-side, and
+    the distinct merchant count is first aggregated by (card, hour, merchant).
+    """
+    hour_start = F.date_trunc("hour", F.col("timestamp"))
+    cleaned = (tx.where(F.col("card_id").isNotNull() & F.col("timestamp").isNotNull())
+               .select(F.upper("card_id").alias("card"),
+                       hour_start.alias("hour_start"),
+                       canonical_merchant(F.col("merchant_id")).alias("merchant"),
+                       (F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "declined").alias("is_declined"),
+                       "amount", "timestamp"))
+    return (cleaned.groupBy("card", "hour_start")
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count_distinct("merchant").alias("merchants"),
+                 F.count_if(F.col("is_declined")).alias("declined"),
+                 F.count_if(F.col("amount") < F.lit(low_below)).alias("low_value"),
+                 F.min("timestamp").alias("first_seen"),
+                 F.max("timestamp").alias("last_seen"))
+            .where(F.col("merchants") >= min_merchants)
+            .select("card", "hour_start", "attempts", "merchants", "declined", "low_value",
+                    "first_seen", "last_seen"))
+
+
 def source_merchant_spread(tx: DataFrame, min_merchants: int = 2,
                            low_below: float = LOW_VALUE_BELOW) -> DataFrame:
     """Per source IP and UTC day: merchants, cards and declines, for sources spanning merchants.

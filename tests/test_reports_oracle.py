@@ -23,6 +23,7 @@ CASES = [
     ("top_declining_sources", jobs.top_declining_sources, R.TOP_DECLINING_SOURCES_SQL),
     ("source_hourly_fanout", jobs.source_hourly_fanout, R.SOURCE_HOURLY_FANOUT_SQL),
     ("source_merchant_spread", jobs.source_merchant_spread, R.SOURCE_MERCHANT_SPREAD_SQL),
+    ("card_merchant_spread", jobs.card_merchant_spread, R.CARD_MERCHANT_SPREAD_SQL),
     ("duplicate_transactions", jobs.duplicate_transactions, R.DUPLICATE_TRANSACTIONS_SQL),
     ("monitor_with_settings", jobs.monitor_with_settings, R.MONITOR_WITH_SETTINGS_SQL),
 ]
