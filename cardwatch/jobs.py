@@ -136,6 +136,11 @@ def monitor_with_settings(spark: SparkSession, tables_dir: str, z: float = 2.5,
                                          low_below, scale_factor)
 
 
+def hour_of_day_baseline_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monitor with a baseline per merchant and UTC hour of day."""
+    return monitor.hour_of_day_baseline_monitor(transactions(spark, tables_dir))
+
+
 def trailing_baseline_monitor(spark: SparkSession, tables_dir: str, window_minutes: int = 60) -> DataFrame:
     """The monitor with a baseline of the trailing window_minutes only."""
     return monitor.trailing_baseline_monitor(transactions(spark, tables_dir), window_minutes)

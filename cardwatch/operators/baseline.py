@@ -27,14 +27,14 @@ def _median(col):
 
 
 def with_baseline(metrics: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR,
-                  by: str = "merchant_id") -> DataFrame:
+                  by: str | list[str] = "merchant_id") -> DataFrame:
     """Add median_<m>, sd_<m>, score_<m> and flag_<m> for the five metrics.
 
     Two stacked whole-partition windows on the same key share one shuffle and
     one sort: the first takes the medians, the second the median of the
     absolute deviations from them.
     """
-    w = Window.partitionBy(by)
+    w = Window.partitionBy(*([by] if isinstance(by, str) else by))
     with_medians = metrics.select(
         "*", *[_median(F.col(m)).over(w).alias(f"median_{m}") for m, _ in METRICS])
     with_scales = with_medians.select(

@@ -52,6 +52,18 @@ def monitor_with_settings(tx: DataFrame, z: float = 3.0, min_volume: int = 10,
                                                     low_below=low_below, scale_factor=scale_factor))
 
 
+def hour_of_day_baseline_monitor(tx: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
+    """The monitor with each merchant's baseline taken per UTC hour of day.
+
+    A merchant whose normal traffic peaks at lunch would otherwise alert every
+    day at noon; here a minute in hour h is compared only with the merchant's
+    minutes in hour h on any day.  The baseline window is keyed by (merchant,
+    hour), which also spreads a busy merchant over up to 24 tasks.
+    """
+    scored = with_baseline(minute_metrics(tx, settings), settings, by=["merchant_id", "hour"])
+    return scored.select(*MINUTE_METRIC_COLUMNS, *verdict_columns(settings))
+
+
 def _sorted_median(s: Column) -> Column:
     """Interpolated median of an ascending array of doubles; NULL for an empty one."""
     n = F.size(s)
@@ -102,6 +114,7 @@ __all__ = [
     "MONITOR_COLUMNS",
     "alerted_on",
     "card_testing_monitor",
+    "hour_of_day_baseline_monitor",
     "monitor_with_settings",
     "score_minutes",
     "severity",
