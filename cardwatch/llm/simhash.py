@@ -10,26 +10,32 @@ fingerprint therefore looks itself up under its own half and under the 32 halves
 meets under a key is a candidate, and the whole distance is then computed.
 
 Only distinct fingerprints take part, so exact copies cost nothing here.  A family of near copies would still meet under
-the same keys again and again.  Its members are first joined to the smallest fingerprint of their key, which costs one row
-each, and the groups this gives are then used to leave out every key whose fingerprints already belong together.
+the same keys again and again.  Its members are first compared with the smallest fingerprint of their key, which costs one
+row each.  Only where a key then still holds several groups, the members outside its largest group are compared with all
+of the key.
 
 Defined results: a null text counts as empty; a text without words has fingerprint zero and is linked like any other.
-Repeated rows keep their places in the result.  Rows without a doc_id get a fingerprint but no group.
+Repeated rows keep their places in the result.  A group in which no row has a doc_id has the component_id null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cardwatch.llm.components import components
+from cardwatch.llm.storage import stored
 
 UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASH_SEED = 42
 BLOCK = 1 << 15
+HALF = 32
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -50,3 +56,90 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
                           dtype=">u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * ones > last).tobytes(), "big")
+
+
+@F.pandas_udf(T.LongType())
+def _fingerprints(texts: pd.Series, shingle_words: pd.Series) -> pd.Series:
+    size = int(shingle_words.iloc[0]) if len(texts) else 1
+    return pd.Series(np.array([fingerprint(t, size) for t in texts], np.uint64).view(np.int64))
+
+
+def _keys(prints: DataFrame, radius: int) -> DataFrame:
+    """(key, fp): every fingerprint under all values that differ in at most radius bits from one of its halves."""
+    balls = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(HALF), r)]
+    half = F.expr(f"explode(array({','.join(f'{m}L' for m in balls)}))")
+    low, high = F.col("fp").bitwiseAND((1 << HALF) - 1), F.shiftrightunsigned("fp", HALF)
+    # The low half's keys are negative, so the halves never meet.
+    return (prints.select("fp", half.alias("ball"))
+            .select("fp", F.explode(F.array(high.bitwiseXOR(F.col("ball")), F.bitwise_not(low.bitwiseXOR(F.col("ball")))))
+                    .alias("key")))
+
+
+def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, root): the group, named by its smallest member, of each fingerprint that has a link to another one."""
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
+    keyed = _keys(prints, (max_bits // 2 + 1) // 2)
+    shared = keyed.groupBy("key").agg(F.min("fp").alias("centre"), F.max("fp").alias("last")).where("centre != last")
+    met = stored(keyed.join(shared.select("key", "centre"), "key"), "met")
+    first = components(met.select(F.col("centre").alias("a"), F.col("fp").alias("b")).where("a != b").where(near))
+
+    # Keys whose fingerprints are not yet in one group: whoever is outside the key's largest group looks at all of the key.
+    grouped = stored(met.join(first, met["fp"] == first["node"], "left")
+                     .select("key", "fp", F.coalesce("root", "fp").alias("root")), "grouped")
+    sizes = grouped.groupBy("key", "root").count()
+    main = (sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
+            .where("groups > 1").select("key", "main"))
+    mixed = grouped.join(main, "key")
+    outside = mixed.where("root != main").select("key", F.col("fp").alias("a"), F.col("root").alias("root_a"))
+    pairs = outside.join(mixed.select("key", F.col("fp").alias("b"), F.col("root").alias("root_b")), "key")
+    bridges = pairs.where("root_a != root_b").where(near).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    second = components(bridges).select(F.col("node").alias("old"), F.col("root").alias("joined"))
+    firsts = (first.select(F.col("node").alias("fp"), F.col("root").alias("old"))
+              .union(second.select(F.col("old").alias("fp"), "old")).distinct())
+    return firsts.join(second, "old", "left").select("fp", F.coalesce("joined", "old").alias("root"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """(doc_id, text_hash, fp, root, component_id) of every row of docs, which needs doc_id and text.
+
+    root is the smallest fingerprint of the row's group and component_id the smallest doc_id in it.
+    """
+    marked = stored(docs.select("doc_id", text_hash().alias("text_hash"),
+                                _fingerprints("text", F.lit(shingle_words)).alias("fp")), "fingerprints")
+    ids = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
+    links = linked_fingerprints(ids.select("fp"), max_bits)
+    rooted = stored(ids.join(links, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root")), "rooted")
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return marked.join(stored(rooted.join(smallest, "root").select("fp", "root", "component_id"), "named"), "fp")
+
+
+def text_hash() -> Column:
+    """Tells texts of the same doc_id apart."""
+    return F.xxhash64("text")
+
+
+def document_simhash(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_first_of_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest doc_id, with all its columns.
+
+    Of repeated rows with that doc_id and the same text one stays.
+    """
+    copies = near_duplicate_groups(docs).groupBy("root", F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash").count()
+    first = copies.groupBy("root").agg(F.min(F.struct("no_id", "doc_id", "text_hash", "count")).alias("first"))
+    first = stored(first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"),
+                                (F.col("first.count") > 1).alias("repeated")), "kept")
+
+    def matching(keys: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(keys["kept_id"]) & (F.xxhash64(docs["text"]) == keys["kept_hash"])
+        return docs.join(keys.hint("shuffle_hash"), same, "left_semi")
+
+    repeated = first.where("repeated")
+    if repeated.isEmpty():
+        return matching(first)
+    once = matching(repeated).groupBy("doc_id", F.xxhash64("text")).agg(F.first(F.struct("*")).alias("row"))
+    return matching(first.where("not repeated")).unionByName(once.select("row.*"))
