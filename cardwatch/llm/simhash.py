@@ -64,23 +64,38 @@ def _fingerprints(texts: pd.Series, shingle_words: pd.Series) -> pd.Series:
     return pd.Series(np.array([fingerprint(t, size) for t in texts], np.uint64).view(np.int64))
 
 
+def _turned(fp: Column | str) -> Column:
+    """The fingerprint with its halves swapped."""
+    return F.shiftleft(fp, HALF).bitwiseOR(F.shiftrightunsigned(fp, HALF))
+
+
 def _keys(prints: DataFrame, radius: int) -> DataFrame:
-    """(key, fp): every fingerprint under all values that differ in at most radius bits from one of its halves."""
+    """(key, value): every fingerprint under all values that differ in at most radius bits from one of its halves.
+
+    value is the fingerprint turned so that this half comes first.  Keys of the lower half are negative, so that the halves
+    never meet.
+    """
     balls = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(HALF), r)]
-    half = F.expr(f"explode(array({','.join(f'{m}L' for m in balls)}))")
-    low, high = F.col("fp").bitwiseAND((1 << HALF) - 1), F.shiftrightunsigned("fp", HALF)
-    # The low half's keys are negative, so the halves never meet.
-    return (prints.select("fp", half.alias("ball"))
-            .select("fp", F.explode(F.array(high.bitwiseXOR(F.col("ball")), F.bitwise_not(low.bitwiseXOR(F.col("ball")))))
-                    .alias("key")))
+    ball = F.expr(f"explode(array({','.join(f'{m}L' for m in balls)}))")
+    high, low = F.shiftrightunsigned("fp", HALF), F.col("fp").bitwiseAND((1 << HALF) - 1)
+    keys = F.explode(F.array(F.struct(high.bitwiseXOR(F.col("ball")).alias("key"), F.col("fp").alias("value")),
+                             F.struct(F.bitwise_not(low.bitwiseXOR(F.col("ball"))).alias("key"), _turned("fp").alias("value"))))
+    return prints.select("fp", ball.alias("ball")).select(keys.alias("at")).select("at.key", "at.value")
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """(fp, root): the group, named by its smallest member, of each fingerprint that has a link to another one."""
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     keyed = _keys(prints, (max_bits // 2 + 1) // 2)
-    shared = keyed.groupBy("key").agg(F.min("fp").alias("centre"), F.max("fp").alias("last")).where("centre != last")
-    met = stored(keyed.join(shared.select("key", "centre"), "key"), "met")
+    shared = keyed.groupBy("key").agg(F.min("value").alias("centre"), F.max("value").alias("last")).where("centre != last")
+    # Fingerprints with an equal half meet under all its keys; that half itself is enough.
+    half = F.shiftrightunsigned("centre", HALF)
+    shared = shared.where((half != F.shiftrightunsigned("last", HALF)) | F.col("key").isin(half, F.bitwise_not(half)))
+
+    def turned_back(value: str) -> Column:
+        return F.when(F.col("key") < 0, _turned(value)).otherwise(F.col(value)).alias("fp" if value == "value" else value)
+
+    met = stored(keyed.join(shared.select("key", "centre"), "key").select("key", turned_back("value"), turned_back("centre")), "met")
     first = components(met.select(F.col("centre").alias("a"), F.col("fp").alias("b")).where("a != b").where(near))
 
     # Keys whose fingerprints are not yet in one group: whoever is outside the key's largest group looks at all of the key.
