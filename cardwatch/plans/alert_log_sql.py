@@ -1,8 +1,6 @@
 """Reference SQL (DuckDB dialect) for the alert-log jobs, used by the tests."""
 
-from cardwatch.operators.monitor_sql import MONITOR_CTE
-
-ALERT_LOG_APPEND_SQL = "WITH " + MONITOR_CTE + """
+ALERT_LOG_APPEND_SQL = """
 SELECT m.merchant_id, m.date, m.hour, m.minute, m.severity_score, m.alerted_on,
   CAST(TIMESTAMPTZ '2024-05-08 00:00:00+00' AS TIMESTAMPTZ) AS recorded_at
 FROM monitor m
@@ -19,8 +17,7 @@ SELECT merchant_id, date, hour, minute,
   count(DISTINCT severity_score) > 1 AS severity_changed
 FROM alert_events GROUP BY merchant_id, date, hour, minute"""
 
-ALERT_DRIFT_SQL = "WITH " + MONITOR_CTE + """,
-logged AS (
+ALERT_DRIFT_SQL = """WITH logged AS (
   SELECT merchant_id, date, hour, minute,
     arg_max(severity_score, (recorded_at, severity_score)) AS logged_severity,
     arg_max(alerted_on, (recorded_at, severity_score)) AS logged_on

@@ -1,36 +1,37 @@
 """Reference SQL (DuckDB dialect) for the dashboard and summary reports.
 
-Each constant is a complete query over views named like the tables.  They are
+Each constant is a complete query over views named like the tables and, where it reports on the monitor, a table monitor
+with the monitor's rows.  They are
 used by the tests to check the Spark plans row by row.
 """
 
-from cardwatch.operators.monitor_sql import MONITOR_CTE
-
+UTC_MINUTE = """CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS date, hour("timestamp" AT TIME ZONE 'UTC') AS hour,
+  minute("timestamp" AT TIME ZONE 'UTC') AS minute"""
 _MINUTE_START = ("CAST(CAST(date AS TIMESTAMP) + to_minutes(CAST(hour * 60 + minute AS BIGINT)) "
                  "AS TIMESTAMPTZ)")
 
-MONITOR_ALERTS_ONLY_SQL = "WITH " + MONITOR_CTE + """
+MONITOR_ALERTS_ONLY_SQL = """
 SELECT merchant_id, date, hour, minute, total_transactions, severity_score, is_alert, alerted_on
 FROM monitor WHERE is_alert"""
 
-MONITOR_MIN_SEVERITY_SQL = "WITH " + MONITOR_CTE + """
+MONITOR_MIN_SEVERITY_SQL = """
 SELECT merchant_id, date, hour, minute, total_transactions, severity_score, is_alert, alerted_on
 FROM monitor WHERE severity_score >= 2"""
 
-MONITOR_NEWEST_FIRST_SQL = "WITH " + MONITOR_CTE + """
+MONITOR_NEWEST_FIRST_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY date DESC NULLS LAST, hour DESC NULLS LAST,
          minute DESC NULLS LAST, merchant_id ASC NULLS FIRST) AS BIGINT) AS rank,
   merchant_id, date, hour, minute, total_transactions, severity_score, is_alert, alerted_on
 FROM monitor"""
 
-DASHBOARD_TABLE_SQL = "WITH " + MONITOR_CTE + """
+DASHBOARD_TABLE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY date DESC NULLS LAST, hour DESC NULLS LAST,
          minute DESC NULLS LAST, merchant_id ASC NULLS FIRST) AS BIGINT) AS rank,
   merchant_id, date, hour, minute, total_transactions, pct_success, pct_low_value,
   severity_score, alerted_on
 FROM monitor WHERE is_alert AND severity_score >= 1"""
 
-VOLUME_TIMELINE_SQL = "WITH " + MONITOR_CTE + """
+VOLUME_TIMELINE_SQL = """
 SELECT date, hour, minute, CAST(sum(total_transactions) AS BIGINT) AS total_transactions,
   CAST(sum(total_declined_transactions) AS BIGINT) AS total_declined_transactions,
   count(*) AS merchants, count(*) FILTER (WHERE is_alert) AS alerting_merchants,
@@ -38,19 +39,19 @@ SELECT date, hour, minute, CAST(sum(total_transactions) AS BIGINT) AS total_tran
   count(*) FILTER (WHERE is_alert) >= 1 AS spike
 FROM monitor GROUP BY date, hour, minute"""
 
-FLAGGED_TRANSACTIONS_SQL = "WITH " + MONITOR_CTE + """
+FLAGGED_TRANSACTIONS_SQL = f"""
 SELECT b.transaction_id, b."timestamp", b.amount, b.merchant_id, b.card_id, b.source_ip, b.status,
   m.severity_score, m.alerted_on
-FROM bucketed b JOIN monitor m
+FROM (SELECT *, {UTC_MINUTE} FROM payment_txns) b JOIN monitor m
   ON b.merchant_id = m.merchant_id AND b.date = m.date AND b.hour = m.hour AND b.minute = m.minute
 WHERE m.is_alert"""
 
-MONITOR_FOR_DAYS_SQL = "WITH " + MONITOR_CTE + """
+MONITOR_FOR_DAYS_SQL = """
 SELECT merchant_id, date, hour, minute, total_transactions, pct_success, severity_score,
   is_alert, alerted_on
 FROM monitor WHERE date BETWEEN DATE '2024-05-06' AND DATE '2024-05-06'"""
 
-MERCHANT_ALERT_SUMMARY_SQL = "WITH " + MONITOR_CTE + f"""
+MERCHANT_ALERT_SUMMARY_SQL = f"""
 SELECT merchant_id, count(*) AS minutes, CAST(sum(total_transactions) AS BIGINT) AS transactions,
   count(*) FILTER (WHERE is_alert) AS alert_minutes,
   count(*) FILTER (WHERE severity_score >= 1) AS flagged_minutes,
@@ -59,21 +60,19 @@ SELECT merchant_id, count(*) AS minutes, CAST(sum(total_transactions) AS BIGINT)
   max(CASE WHEN is_alert THEN {_MINUTE_START} END) AS last_alert
 FROM monitor GROUP BY merchant_id"""
 
-ALERT_REASON_COUNTS_SQL = "WITH " + MONITOR_CTE + """,
-named AS (
+ALERT_REASON_COUNTS_SQL = """WITH named AS (
   SELECT date, unnest(alerted_on) AS metric, len(alerted_on) = 1 AS sole
   FROM monitor WHERE is_alert AND date IS NOT NULL
 )
 SELECT date, metric, count(*) AS alerts, count(*) FILTER (WHERE sole) AS sole
 FROM named GROUP BY date, metric"""
 
-MERCHANT_DAILY_SUMMARY_SQL = "WITH " + MONITOR_CTE + """,
-daily AS (
+MERCHANT_DAILY_SUMMARY_SQL = f"""WITH daily AS (
   SELECT merchant_id, date, count(*) AS transactions,
     count(*) FILTER (WHERE status = 'declined') AS declined,
     count(*) FILTER (WHERE amount < 10) AS low_value,
     sum(amount) AS amount_total, count(DISTINCT card_id) AS cards
-  FROM bucketed GROUP BY merchant_id, date
+  FROM (SELECT *, {UTC_MINUTE} FROM payment_txns) GROUP BY merchant_id, date
 ),
 alerting AS (
   SELECT merchant_id, date, count(*) FILTER (WHERE is_alert) AS alert_minutes
@@ -140,9 +139,3 @@ SELECT transaction_id, count(*) AS copies,
   min("timestamp") AS first_timestamp
 FROM payment_txns WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING count(*) > 1"""
-
-MONITOR_WITH_SETTINGS_SQL = "WITH " + (
-    MONITOR_CTE.replace("amount < 10", "amount < 5")
-    .replace(") > 3, false)", ") > 2.5, false)")
-    .replace("total_transactions >= 10 AND", "total_transactions >= 5 AND")
-) + "\nSELECT * FROM monitor"

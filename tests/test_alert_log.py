@@ -14,7 +14,8 @@ from cardwatch.plans import alert_log_sql as S
 from cardwatch.session import scratch_path
 from cardwatch.sources.transactions import read_transactions
 
-from .conftest import assert_same_rows, duck_for, normalized_rows, spark_rows, tables_dir
+from .conftest import assert_same_rows, normalized_rows, spark_rows, tables_dir
+from .monitor_reference import reference
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -25,7 +26,7 @@ from .conftest import assert_same_rows, duck_for, normalized_rows, spark_rows, t
 ], ids=["append", "dedup", "drift"])
 def test_matches_reference_sql(spark, folder, name, job, sql):
     path = tables_dir(folder)
-    assert_same_rows(job(spark, path), duck_for(path), sql)
+    assert_same_rows(job(spark, path), reference(path), sql)
 
 
 def test_second_append_adds_nothing(spark):

@@ -7,9 +7,9 @@ import math
 import pytest
 
 from cardwatch import jobs
-from cardwatch.operators.monitor_sql import MINUTE_METRICS_SQL
 
-from .conftest import duck_for, tables_dir
+from .conftest import tables_dir
+from .monitor_reference import reference
 
 
 def _within(got, exact, loose=False):
@@ -22,9 +22,9 @@ def _within(got, exact, loose=False):
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_sketched_distinct_counts(spark, folder):
     path = tables_dir(folder)
-    exact = {tuple(r[:4]): r for r in duck_for(path).execute(
+    exact = {tuple(r[:4]): r for r in reference(path).execute(
         "SELECT merchant_id, date, hour, minute, unique_amounts, unique_cards, unique_ip_addresses "
-        "FROM (" + MINUTE_METRICS_SQL + ")").fetchall()}
+        "FROM monitor").fetchall()}
     got = jobs.approx_minute_metrics(spark, path).collect()
     assert len(got) == len(exact)
     misses = 0
@@ -38,10 +38,9 @@ def test_sketched_distinct_counts(spark, folder):
 
 def test_sketched_medians_rank_bounds(spark):
     path = tables_dir("sf0.1")
-    con = duck_for(path)
+    con = reference(path)
     values = {}
-    for row in con.execute("SELECT merchant_id, pct_success, transactions_per_card FROM ("
-                           + MINUTE_METRICS_SQL + ")").fetchall():
+    for row in con.execute("SELECT merchant_id, pct_success, transactions_per_card FROM monitor").fetchall():
         values.setdefault(row[0], []).append(row[1:])
     for r in jobs.approx_merchant_medians(spark, path).collect():
         for i, col in enumerate(("median_pct_success", "median_transactions_per_card")):
@@ -56,7 +55,7 @@ def test_sketched_medians_rank_bounds(spark):
 
 def test_top_sources_bounds(spark):
     path = tables_dir("sf0.1")
-    con = duck_for(path)
+    con = reference(path)
     counts = dict(con.execute("SELECT source_ip, count(*) FROM payment_txns WHERE source_ip IS NOT NULL "
                               "GROUP BY 1").fetchall())
     n = sum(counts.values())
@@ -72,7 +71,7 @@ def test_top_sources_bounds(spark):
 
 def test_distinct_cards_per_source_bounds(spark):
     path = tables_dir("sf0.1")
-    exact = {(r[0], r[1]): r[2:] for r in duck_for(path).execute(
+    exact = {(r[0], r[1]): r[2:] for r in reference(path).execute(
         "SELECT source_ip, CAST(make_timestamp(epoch_us(\"timestamp\")) AS DATE), count(*), "
         "count(DISTINCT card_id) FROM payment_txns WHERE source_ip IS NOT NULL AND \"timestamp\" IS NOT NULL "
         "GROUP BY 1, 2").fetchall()}

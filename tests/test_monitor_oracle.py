@@ -1,37 +1,45 @@
-"""The monitor stages agree with their reference SQL on the sample and the dirty tables."""
+"""The monitor's stages agree with its definition worked out in plain Python, on the sample and the dirty tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from cardwatch import jobs
-from cardwatch.operators import monitor_sql
 
-from .conftest import assert_same_rows, duck_for
-
-CASES = [
-    ("minute_buckets", jobs.minute_buckets, monitor_sql.MINUTE_BUCKETS_SQL),
-    ("retried_cards", jobs.retried_cards, monitor_sql.RETRIED_CARDS_SQL),
-    ("retry_marks", jobs.retry_marks, monitor_sql.RETRY_MARKS_SQL),
-    ("minute_metrics", jobs.minute_metrics, monitor_sql.MINUTE_METRICS_SQL),
-    ("merchant_medians", jobs.merchant_medians, monitor_sql.MERCHANT_MEDIANS_SQL),
-    ("merchant_scales", jobs.merchant_scales, monitor_sql.MERCHANT_SCALES_SQL),
-    ("anomaly_flags", jobs.anomaly_flags, monitor_sql.ANOMALY_FLAGS_SQL),
-    ("card_testing_monitor", jobs.card_testing_monitor, monitor_sql.CARD_TESTING_MONITOR_SQL),
-]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql):
-    from .conftest import tables_dir
-    path = tables_dir(folder)
-    assert_same_rows(job(spark, path), duck_for(path), sql)
+from .conftest import assert_same_rows, tables_dir
+from .monitor_reference import COLUMNS, reference
+
+BUCKETED = """SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS date, hour("timestamp" AT TIME ZONE 'UTC') AS hour,
+  minute("timestamp" AT TIME ZONE 'UTC') AS minute FROM payment_txns"""
+CASES = {
+    "minute_buckets": (jobs.minute_buckets, BUCKETED),
+    "retry_marks": (jobs.retry_marks, f"""SELECT *, merchant_id IS NOT NULL AND date IS NOT NULL AND card_id IS NOT NULL
+      AND count(*) OVER (PARTITION BY merchant_id, date, hour, minute, card_id) > 1 AS is_retried FROM ({BUCKETED})"""),
+    "minute_metrics": (jobs.minute_metrics, f"SELECT {', '.join(COLUMNS[:-3])} FROM monitor"),
+    "merchant_medians": (jobs.merchant_medians, "FROM merchant_medians"),
+    "merchant_scales": (jobs.merchant_scales, "FROM merchant_scales"),
+    "anomaly_flags": (jobs.anomaly_flags, "FROM anomaly_flags"),
+    "card_testing_monitor": (jobs.card_testing_monitor, "FROM monitor"),
+    "monitor_view": (jobs.monitor_view, "FROM monitor"),
+    "trailing_baseline_monitor": (jobs.trailing_baseline_monitor, "FROM trailing_monitor"),
+}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_trailing_baseline_matches_reference_sql(spark, folder):
-    from .conftest import tables_dir
-    path = tables_dir(folder)
-    assert_same_rows(jobs.trailing_baseline_monitor(spark, path), duck_for(path),
-                     monitor_sql.TRAILING_BASELINE_MONITOR_SQL)
+@pytest.mark.parametrize("name", CASES)
+def test_matches_the_definition(spark, folder, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, tables_dir(folder)), reference(tables_dir(folder)), sql)
+
+
+def test_view_shows_new_files(spark, tmp_path):
+    from cardwatch.plans.dashboard import monitor_view
+
+    rows = spark.read.parquet(f"{tables_dir('sf0.01')}/payment_txns.parquet").limit(50)
+    rows.coalesce(1).write.parquet(f"{tmp_path}/txns")
+    view = "analytics.vw_card_testing_monitor"
+    monitor_view(spark, f"{tmp_path}/txns")
+    total = f"SELECT sum(total_transactions) FROM {view}"
+    assert spark.sql(total).first()[0] == 50
+    rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/txns")
+    assert spark.sql(total).first()[0] == 100

@@ -7,7 +7,8 @@ import pytest
 from cardwatch import jobs
 from cardwatch.plans import reports_sql as R
 
-from .conftest import assert_same_rows, duck_for, tables_dir
+from .conftest import assert_same_rows, tables_dir
+from .monitor_reference import reference
 
 CASES = [
     ("monitor_alerts_only", jobs.monitor_alerts_only, R.MONITOR_ALERTS_ONLY_SQL),
@@ -25,7 +26,7 @@ CASES = [
     ("source_merchant_spread", jobs.source_merchant_spread, R.SOURCE_MERCHANT_SPREAD_SQL),
     ("card_merchant_spread", jobs.card_merchant_spread, R.CARD_MERCHANT_SPREAD_SQL),
     ("duplicate_transactions", jobs.duplicate_transactions, R.DUPLICATE_TRANSACTIONS_SQL),
-    ("monitor_with_settings", jobs.monitor_with_settings, R.MONITOR_WITH_SETTINGS_SQL),
+    ("monitor_with_settings", jobs.monitor_with_settings, "FROM monitor_with_settings"),
 ]
 
 
@@ -33,7 +34,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, folder, name, job, sql):
     path = tables_dir(folder)
-    assert_same_rows(job(spark, path), duck_for(path), sql)
+    assert_same_rows(job(spark, path), reference(path), sql)
 
 
 def test_ranked_tables_are_in_rank_order(spark):
@@ -45,7 +46,7 @@ def test_ranked_tables_are_in_rank_order(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_dedup_keeps_one_row_per_id_and_all_null_ids(spark, folder):
     path = tables_dir(folder)
-    con = duck_for(path)
+    con = reference(path)
     out = jobs.dedup_transactions(spark, path)
     rows = [tuple(r) for r in out.collect()]
     ids = [r[0] for r in rows if r[0] is not None]
