@@ -29,7 +29,7 @@ QUARANTINE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("error",
 TEXT_FIELDS = ("transaction_id", "merchant_id", "card_id", "source_ip", "status")
 
 # Accepted event-time text: date, 'T', time, optional 1-6 digit fraction, then Z or +-HH:MM.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 # JSON numbers spelled NaN or Infinity are not JSON; they are rewritten to an
 # object so that the parse succeeds and the field then fails its type check.
@@ -51,6 +51,15 @@ def attack_label(attributes: Column) -> Column:
     return F.when(raw == "true", F.lit(True)).when(raw == "false", F.lit(False))
 
 
+def _only_json(text: Column) -> Column:
+    """The one JSON value that a text consists of, else NULL.
+
+    The parser ignores what follows a value.  Nothing but one value fits both into an array and into an object's field.
+    """
+    item, field = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.when(F.try_parse_json(item).isNotNull() & F.try_parse_json(field).isNotNull(), F.try_parse_json(text))
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every message into typed fields, the label and a rejection reason.
 
@@ -67,8 +76,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     base = ["message_id", "publish_time", *passthrough]
     data = F.col("data")
     text = F.try_validate_utf8(data.cast("string"))
-    parsed = F.coalesce(F.try_parse_json(text),
-                        F.try_parse_json(F.regexp_replace(text, _NON_FINITE, _NON_FINITE_REPLACEMENT)))
+    parsed = F.coalesce(_only_json(text), _only_json(F.regexp_replace(text, _NON_FINITE, _NON_FINITE_REPLACEMENT)))
     # The payload is parsed inside a one-row inline (a Generate), so predicates
     # on the decoded columns stop above it and never repeat the parse.
     staged = messages.select(*base, F.inline(F.array(F.struct(
