@@ -241,10 +241,10 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                          scratch_path(spark, "stream_ingest"), max_files_per_trigger=1)
 
 
-def stream_ingest_dedup(spark: SparkSession, tables_dir: str, delay: str = "10 minutes") -> DataFrame:
+def stream_ingest_dedup(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:
     """Streaming ingest that drops repeated deliveries of a transaction within a delay."""
     return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
-                         scratch_path(spark, "stream_ingest_dedup"), dedup_delay=delay)
+                         scratch_path(spark, "stream_ingest_dedup"), dedup_seconds=delay_seconds)
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

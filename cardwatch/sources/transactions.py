@@ -35,10 +35,17 @@ LABEL_SCHEMA = T.StructType([
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Every stored transaction with exactly the seven declared columns.
 
-    The schema is imposed on the Parquet reader: a column missing from a file
-    reads as NULL and a column stored with another type fails the job.  No
-    filter or time bound is applied, so later jobs see the whole history.
+    The schema is imposed on the Parquet reader, and a column missing from a file
+    reads as NULL.  The reader would convert some other types, such as float
+    amounts or timestamps without a zone, so the types that the table was stored
+    with are compared first and a wrong one fails the job.  No filter or time
+    bound is applied, so later jobs see the whole history.
     """
+    stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    wrong = [f"{field.name} is {stored[field.name].simpleString()}, not {field.dataType.simpleString()}"
+             for field in TXN_SCHEMA if stored.get(field.name, field.dataType) != field.dataType]
+    if wrong:
+        raise TypeError(f"{path}: {'; '.join(wrong)}")
     return spark.read.schema(TXN_SCHEMA).parquet(path)
 
 

@@ -10,7 +10,8 @@ moved past it.  Each micro-batch therefore:
    once: rows in (previous watermark, watermark] from any batch so far, plus
    this batch's rows that were already behind the previous watermark (late
    rows; they are judged at once with everything stored, but verdicts emitted
-   earlier are not restated);
+   earlier are not restated) and its rows without a timestamp, which belong to
+   no minute and are never flagged;
 3. computes those verdicts from the stored rows of the frames involved only:
    the time range of the on-time rows and the minute buckets of the late
    ones, read with partition and row-group pruning;
@@ -159,10 +160,11 @@ class StreamingVerdicts:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         b = int(batch_id)
-        rows = (batch.where(F.col("timestamp").isNotNull()).select(*TXN_FIELDS)
-                .withColumn("date", F.to_date("timestamp"))
+        rows = (batch.select(*TXN_FIELDS).withColumn("date", F.to_date("timestamp"))
                 .withColumn("batch_id", F.lit(b).cast("long")))
-        _overwrite_partitions(rows, self.rows_dir, ["date", "batch_id"])
+        dated = F.col("timestamp").isNotNull()
+        _overwrite_partitions(rows.where(dated), self.rows_dir, ["date", "batch_id"])
+        undated = rows.where(~dated)
 
         prev_max, prev_wm = self._progress_before(b)
         mine = self._read(self.rows_dir, ROW_SCHEMA).where(F.col("batch_id") == b)
@@ -183,10 +185,11 @@ class StreamingVerdicts:
             since = prev_wm - self.width if prev_wm is not None else None
             context = self._stored_since(since, b)
             if stats["late_lo"] is not None:
-                context = context.unionByName(self._late_context(stats["late_lo"], since, b, late_row))
-            emitted = self._judge(context.where(t <= F.lit(max(wm, stats["hi"] or wm))), chosen)
+                context = context.unionByName(self._late_context(since, b, late_row))
+            context = context.where(t <= F.lit(max(wm, stats["hi"] or wm)))
+            emitted = self._judge(context.unionByName(undated), chosen | ~dated)
         else:
-            emitted = self._judge(mine.where(F.lit(False)), F.lit(False))
+            emitted = self._judge(undated, F.lit(True))
         emitted = emitted.withColumn("batch_id", F.lit(b).cast("long"))
         _overwrite_partitions(emitted, self.verdicts_dir, ["batch_id"])
         verdicts = self._read(self.verdicts_dir, emitted.schema).where(F.col("batch_id") == b).drop("batch_id")
@@ -198,18 +201,22 @@ class StreamingVerdicts:
         progress = self.spark.createDataFrame([(newest, wm, b)], PROGRESS_SCHEMA)
         _overwrite_partitions(progress, self.progress_dir, ["batch_id"])
 
-    def _late_context(self, late_lo: int, since: int | None, b: int, late_row: F.Column) -> DataFrame:
+    def _late_context(self, since: int | None, b: int, late_row: F.Column) -> DataFrame:
         """Stored rows in the minute buckets late rows need, minus those already in the on-time range.
 
         A late row at t needs (t - width, t]: its own bucket and the one before.
+        Only the days of these buckets are read, however old the oldest late row is.
         """
         width = F.lit(self.width)
-        rows = self._stored_since(late_lo - self.width - 1, b)
-        if since is not None:
-            rows = rows.where(unix_micros("timestamp") <= F.lit(since))
         late_buckets = (self._read(self.rows_dir, ROW_SCHEMA).where((F.col("batch_id") == b) & late_row)
                         .select(F.floor(unix_micros("timestamp") / width).alias("_k")).distinct())
         needed = late_buckets.select(F.explode(F.array(F.col("_k"), F.col("_k") - 1)).alias("_k")).distinct()
+        begin = F.col("_k") * width
+        ends = F.array(*[F.to_date(F.timestamp_micros(at)) for at in (begin, begin + width - 1)])
+        days = [r[0] for r in needed.select(F.explode(ends)).distinct().collect()]
+        rows = self._read(self.rows_dir, ROW_SCHEMA).where(F.col("date").isin(days) & (F.col("batch_id") <= b))
+        if since is not None:
+            rows = rows.where(unix_micros("timestamp") <= F.lit(since))
         return (rows.withColumn("_k", F.floor(unix_micros("timestamp") / width))
                 .join(needed, "_k", "left_semi").drop("_k"))
 

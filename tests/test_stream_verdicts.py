@@ -29,7 +29,7 @@ def _same(a, b):
 
 
 def _batch(spark, src):
-    tx = read_transactions(spark, src).where(F.col("timestamp").isNotNull())
+    tx = read_transactions(spark, src)
     verdicts = rule_verdicts_full(tx).select(*VERDICT_COLUMNS)
     windows = sessions.attack_windows(verdicts.where(F.col("is_fraud") & F.col("merchant_id").isNotNull()))
     return tx, verdicts, windows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from cardwatch.operators.metrics import minute_metrics
 from cardwatch.operators.monitor import card_testing_monitor
 from cardwatch.plans.dashboard import volume_timeline
 from cardwatch.session import scratch_path
-from cardwatch.sources.messages import accepted_transactions, decode_messages, read_messages
+from cardwatch.sources.messages import MESSAGE_SCHEMA, accepted_transactions, decode_messages, read_messages
 from cardwatch.sources.transactions import read_transactions
 from cardwatch.streaming import ingest
 from cardwatch.streaming.monitor import STREAM_MONITOR_COLUMNS, StreamingMonitor
@@ -64,3 +65,24 @@ def test_stream_ingest_with_restart_equals_batch_decode(spark):
     _same(stored, want)
     quarantined = ingest.read_quarantine(spark, base + "/quarantine")
     assert quarantined.count() + stored.count() == messages.count()
+
+
+def _message(number: int, second: int, transaction: str | None) -> tuple:
+    """A made-up message; without a transaction its payload is broken."""
+    at = dt.datetime(2024, 5, 6, 12, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=second)
+    data = f'{{"transaction_id":"{transaction}","amount":5}}' if transaction else "{"
+    return number, at, bytearray(data.encode()), None
+
+
+def test_repeated_deliveries_are_stored_once_and_nothing_else_is_lost(spark):
+    landing, base = scratch_path(spark, "landing"), scratch_path(spark, "ingest")
+    day = 86_400
+    batches = [[(1, 0, "a"), (1, 0, "a"), (2, 30, "b"), (3, 40, None), (3, 40, None)],
+               [(4, 300, "a"), (5, 2 * day, "c"), (6, 2 * day, "a")],
+               # Days late: d is new, and b was published within the delay of the one stored first.
+               [(7, -3 * day, "d"), (8, 20, "b"), (3, 40, None)]]
+    for batch in batches:
+        spark.createDataFrame([_message(*m) for m in batch], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stored = ingest.ingest(spark, landing, base, dedup_seconds=600)
+    assert sorted(r["message_id"] for r in stored.collect()) == [1, 2, 5, 6, 7]
+    assert ingest.read_quarantine(spark, base + "/quarantine").count() == 3
