@@ -9,6 +9,10 @@ Replaced are payment card numbers (valid check digit; the first digit stays), IB
 letters stay), social security numbers, phone numbers (country code and layout stay), IPv4 addresses, calendar dates and
 the letters and digits before the @ of an e-mail address.  Numbers that fail their check stay as they are.
 
+Other digits or capitals can stand right before or after a number, like a card's expiry date.  So where a run fails its check,
+its beginnings that end at a separator are tried from the longest to the shortest, then the other formats, and then what
+begins at its next separator.
+
 Defined results: a null text stays null and an empty one empty; both have 0 replacements.
 """
 
@@ -27,15 +31,19 @@ ROUNDS = 8
 KEY_SETTING = "spark.cardwatch.pseudonymKey"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 DATE_FORMATS = ("%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y")
-PRIVATE = re.compile(r"""
-    (?P<email>[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+))
-  | (?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)
-  | (?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w-])
-  | (?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])
-  | (?<!\w)(?P<iban>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
-  | (?<![\w+-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
-  | (?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}|(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)
-""", re.VERBOSE)
+PATTERNS = {
+    "email": r"[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+)",
+    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
+    "date": r"(?<![\w-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w-])",
+    "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w)",
+    "card": r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}"
+             r"|(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)",
+}
+PRIVATE = re.compile("|".join(PATTERNS.values()))
+SEPARATOR = re.compile("[ -]")
+WORD = re.compile(r"\w+")
 MAY_HOLD = re.compile(r"[@\d]")
 
 
@@ -70,10 +78,10 @@ def permuted_digits(digits: str, key: bytes, valid: Callable[[str], bool] = lamb
     return str(permuted(int(digits), 10 ** n, key, lambda v: valid(str(v).zfill(n)))).zfill(n)
 
 
-def _card(text: str, key: bytes) -> str:
+def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
     if check_digit(digits[:-1]) != digits[-1]:
-        return text
+        return None
     new = digits[0] + permuted_digits(digits[1:-1], key)
     return refilled(text, new + check_digit(new))
 
@@ -82,11 +90,11 @@ def _iban_check(country: str, account: str) -> int:
     return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
 
 
-def _iban(text: str, key: bytes) -> str:
+def _iban(text: str, key: bytes) -> str | None:
     country, check, account = text[:2], text[2:4], text[4:].replace(" ", "")
     digits = re.sub(r"\D", "", account)
     if not digits or int(check) != _iban_check(country, account):
-        return text
+        return None
     new = refilled(text[4:], permuted_digits(digits, key))
     return f"{country}{_iban_check(country, new.replace(' ', '')):02d}{new}"
 
@@ -95,9 +103,9 @@ def _is_ssn(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
-def _ssn(text: str, key: bytes) -> str:
+def _ssn(text: str, key: bytes) -> str | None:
     digits = text.replace("-", "")
-    return refilled(text, permuted_digits(digits, key, _is_ssn)) if _is_ssn(digits) else text
+    return refilled(text, permuted_digits(digits, key, _is_ssn)) if _is_ssn(digits) else None
 
 
 def _phone(text: str, key: bytes) -> str:
@@ -106,14 +114,14 @@ def _phone(text: str, key: bytes) -> str:
     return code + refilled(rest, permuted_digits(re.sub(r"\D", "", rest), key))
 
 
-def _ip(text: str, key: bytes) -> str:
+def _ip(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
-        return text
+        return None
     return ".".join(map(str, permuted(int.from_bytes(bytes(parts), "big"), 1 << 32, key).to_bytes(4, "big")))
 
 
-def _date(text: str, key: bytes) -> str:
+def _date(text: str, key: bytes) -> str | None:
     for form in DATE_FORMATS:
         try:
             day = dt.datetime.strptime(text, form).toordinal() - FIRST_DAY
@@ -121,7 +129,7 @@ def _date(text: str, key: bytes) -> str:
             continue
         if 0 <= day <= LAST_DAY - FIRST_DAY:
             return dt.date.fromordinal(FIRST_DAY + permuted(day, LAST_DAY - FIRST_DAY + 1, key)).strftime(form)
-    return text
+    return None
 
 
 def _email(text: str, key: bytes) -> str:
@@ -138,22 +146,41 @@ def _email(text: str, key: bytes) -> str:
     return "".join(reversed(out))
 
 
-FORMATS = {"email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "iban": _iban, "card": _card, "phone": _phone}
+FORMATS = {kind: (re.compile(PATTERNS[kind]), replace) for kind, replace in {
+    "email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "iban": _iban, "card": _card, "phone": _phone}.items()}
+
+
+def _replacement(text: str, begin: int, key: bytes) -> tuple[int, str] | None:
+    """Where the private value that begins at begin ends, and its pseudonym; None if no format's check holds."""
+    for pattern, replace in FORMATS.values():
+        longest = pattern.match(text, begin)
+        if not longest:
+            continue
+        separators = [found.start() for found in SEPARATOR.finditer(text, begin, longest.end())]
+        for end in (longest.end(), *reversed(separators)):
+            if pattern.fullmatch(text, begin, end) or end == longest.end():
+                new = replace(text[begin:end], key)
+                if new is not None:
+                    return end, new
+    return None
 
 
 def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with its private values replaced, and their number."""
     if not text or not MAY_HOLD.search(text):
         return text, 0
-    replaced = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal replaced
-        new = FORMATS[match.lastgroup](match.group(), key)
-        replaced += new != match.group()
-        return new
-
-    return PRIVATE.sub(replace, text), replaced
+    parts, done, at, replaced = [], 0, 0, 0
+    while match := PRIVATE.search(text, at):
+        begin = match.start()
+        found = _replacement(text, begin, key)
+        if not found:
+            at = WORD.match(text, begin).end()
+            continue
+        at, new = found
+        replaced += new != text[begin:at]
+        parts += text[done:begin], new
+        done = at
+    return "".join([*parts, text[done:]]), replaced
 
 
 def pseudonymise(text: Column, key: str) -> Column:

@@ -82,6 +82,18 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permuted(v, 1000, KEY) for v in range(1000)) == list(range(1000))
 
 
+def test_numbers_are_replaced_whatever_stands_beside_them():
+    card, iban = "4111 1111 1111 1111", "ES9121000418450200051332"
+    new_card, new_iban = (pseudonyms.pseudonymised(value, KEY)[0] for value in (card, iban))
+    assert new_card != card and new_iban != iban
+    for text in ("{} 12/25", "{} 123", "7 {}", "{} 12 {}"):
+        assert pseudonyms.pseudonymised(text.format(card, card), KEY)[0] == text.format(new_card, new_card)
+    for text in ("{} BIC", "{} CAIXESBB", "AB12 {} BIC", "{} 1234 {}"):
+        assert pseudonyms.pseudonymised(text.format(iban, iban), KEY)[0] == text.format(new_iban, new_iban)
+    phone = pseudonyms.pseudonymised("555-123-4567", KEY)[0]
+    assert pseudonyms.pseudonymised("555-123-4567 4112", KEY)[0] == f"{phone} 4112"
+
+
 def test_main_text_drops_what_is_not_the_article():
     html = ("<nav>menu</nav><div class='side-bar ad'>buy</div><article><h1>T&amp;T</h1><p>a&nbsp; b<b>c</b><p>d<br>e"
             "<div class=comments>no</div></article><footer>f</footer>")
