@@ -1,13 +1,15 @@
 """Benchmark decontamination with spaced seeds.
 
-Texts are cut into lower-case words.  Fixed masks over SPAN consecutive words choose which of them are hashed, so a
-substituted word at an ignored place doesn't change the hash.  The masks' hashes at every place of every document meet those
-of the benchmark items.  Around a hit the document is laid beside the item, word by word, and is contaminated if some
-WINDOW consecutive words of the item, or all of a shorter item, agree in at least AGREEMENT of their places.
+Texts are cut into lower-case words.  Fixed masks over consecutive words choose which of them are hashed, so a substituted
+word at an ignored place doesn't change the hash.  The masks' hashes at every place of every document meet those of the
+benchmark items.  Around a hit the document is laid beside the item, word by word, and is contaminated if some WINDOW
+consecutive words of the item, or all of a shorter item, agree in at least AGREEMENT of their places.
 
-Items of fewer than SPAN words are looked up by all their words at once; items of fewer than LEAST_WORDS words say too
-little to be found and are left out.  The benchmark's hashes are sent to all executors while there are at most
-BROADCAST_SEEDS of them; a larger benchmark is joined by a shuffle.
+The masks miss nothing that agrees so far.  Three substituted words leave two of a window's five runs of three words whole,
+and MASKS has a mask for each distance between two such runs.  One substituted word in five leaves four words that one of
+SHORT_MASKS hashes; items shorter than a window use these, and documents only when there are such items.  Items of fewer
+than LEAST_WORDS words say too little to be found and are left out.  The benchmark's hashes are sent to all executors while
+there are at most BROADCAST_SEEDS of them; a larger benchmark is joined by a shuffle.
 
 Defined results: null and empty texts on either side never match.  Repeated documents are each found, repeated items give
 repeated findings once each.
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from cardwatch.llm.simhash import text_hash
 from cardwatch.llm.storage import stored
 
-# Of SPAN words, those at 1 are hashed.
-MASKS = ("110100110111", "111011001011", "101101110101")
-SPAN = len(MASKS[0])
+# The words at 1 are hashed.
+MASKS = ("111111", "111000111", "111000000111", "111000000000111")
+SHORT_MASKS = ("1111", "11011", "10111", "11101")
 WINDOW = 15
 AGREEMENT = 0.8
 LEAST_WORDS = 5
@@ -36,13 +38,13 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def seeds(rows: DataFrame, masks: list[str]) -> DataFrame:
+def seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """Every place of rows (words, ...) with the hash of each mask there, as (at, seed); at counts from 0."""
     # The outer form keeps the planner from cutting the text once more to look for empty ones.
     placed = rows.select("*", F.posexplode_outer("words").alias("at", "word"))
     hashes = [F.when(F.col("at") + len(mask) <= F.size("words"),
-                     F.xxhash64(F.lit(number), *[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]))
-              for number, mask in enumerate(masks)]
+                     F.xxhash64(F.lit(mask), *[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]))
+              for mask in masks]
     return placed.select("*", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null").drop("word")
 
 
@@ -57,9 +59,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_hash, item_id, agreement) for each document (doc_id, text) and item (item_id, text) found in it."""
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS)
     items = stored(items.distinct(), "items")
-    short = [r[0] for r in items.where(F.size("words") < SPAN).select(F.size("words")).distinct().collect()]
-    masks = [*MASKS, *("1" * n for n in sorted(short))]
-    known = stored(seeds(items, masks).select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item")), "seeds")
+    short = F.size("words") < WINDOW
+    known = seeds(items.where(~short), MASKS).unionByName(seeds(items.where(short), SHORT_MASKS))
+    known = stored(known.select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item")), "seeds")
+    masks = MASKS if items.where(short).isEmpty() else MASKS + SHORT_MASKS
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     places = seeds(docs.select("doc_id", text_hash().alias("text_hash"), word_hashes(F.col("text")).alias("words")), masks)

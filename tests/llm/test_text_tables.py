@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 import pytest
 
@@ -37,6 +38,24 @@ def test_substituted_passage_is_found(spark, docs):
     assert found == [(5, 7)]
 
 
+def test_masks_hit_every_accepted_pattern_of_substitutions():
+    for size in range(decontamination.LEAST_WORDS, decontamination.WINDOW + 1):
+        masks = decontamination.MASKS if size == decontamination.WINDOW else decontamination.SHORT_MASKS
+        hashed = [{at + i for i, bit in enumerate(mask) if bit == "1"} for mask in masks for at in range(size - len(mask) + 1)]
+        most = max(n for n in range(size) if (size - n) / size >= decontamination.AGREEMENT)
+        for substituted in combinations(range(size), most):
+            assert any(words.isdisjoint(substituted) for words in hashed), (size, substituted)
+
+
+def test_passages_with_every_fifth_word_substituted_are_found(spark):
+    words = [f"item{i}" for i in range(40)]
+    texts = {n: " ".join("other" if i % 5 == 4 else word for i, word in enumerate(words[:n])) for n in (5, 9, 14, 15, 40)}
+    docs = spark.createDataFrame([(n, f"Before. {text} after") for n, text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words[:n])) for n in texts], "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark)
+    assert {r["doc_id"] for r in found.where("doc_id = item_id").collect()} == set(texts)
+
+
 def test_secrets_are_masked_and_other_rows_stay(spark, docs):
     masked = {r["doc_id"]: r for r in secret_scan.mask_secrets(spark, docs, "").collect()}
     assert masked[6]["text"] == 'key token = "[SECRET]" and 1234567890123456' and masked[6]["n_chars"] == 43
