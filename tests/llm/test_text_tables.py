@@ -62,6 +62,20 @@ def test_secrets_are_masked_and_other_rows_stay(spark, docs):
     assert masked[1]["n_chars"] == 5 and masked[3]["text"] is None
 
 
+def test_assigned_values_are_masked_at_all_their_places(spark):
+    # All credentials here are made up for the test.
+    key = "zk81mmq04hdw72xbt5"
+    texts = {
+        'password = "hunter2"': 'password = "[SECRET]"', "pwd='p@ss, w0rd!' ok": "pwd='[SECRET]' ok",
+        'api_key: "qwmzrtplkvbnxcdf"': 'api_key: "[SECRET]"', "PASSWORD=letmein\nlet it be": "PASSWORD=[SECRET]\nlet it be",
+        f"see http://a.example/{key} then api_key = {key}": "see http://a.example/[SECRET] then api_key = [SECRET]",
+        "Password: The user has to enter it. The end": None, "order 1234567890123456 and 6543210987654321": None,
+        "http://a.example/files/image-2024-01-02-large.png": None}
+    rows = [(10 * n + i, text) for n in range(20) for i, text in enumerate(texts)]
+    masked = secret_scan.mask_secrets(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {texts_at: r["text"] for r in masked for texts_at in [dict(rows)[r["doc_id"]]]} == {a: b or a for a, b in texts.items()}
+
+
 def test_languages_of_held_out_documents(spark):
     path = tables_dir("sf0.01")
     found = language_id.document_languages(spark, path).where("held_out")
