@@ -11,8 +11,8 @@ meets under a key is a candidate, and the whole distance is then computed.
 
 Only distinct fingerprints take part, so exact copies cost nothing here.  A family of near copies would still meet under
 the same keys again and again.  Its members are first compared with the smallest fingerprint of their key, which costs one
-row each.  Only where a key then still holds several groups, the members outside its largest group are compared with all
-of the key.
+row each.  Only where a key then still holds several groups, its fingerprints are looked up once more, under all values
+around the whole fingerprint.  That takes about 2,000 rows for each of them with four bits, however many they are.
 
 Defined results: a null text counts as empty; a text without words has fingerprint zero and is linked like any other.
 Repeated rows keep their places in the result.  A group in which no row has a doc_id has the component_id null.
@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +83,28 @@ def _keys(prints: DataFrame, radius: int) -> DataFrame:
     return prints.select("fp", ball.alias("ball")).select(keys.alias("at")).select("at.key", "at.value")
 
 
+def _bridges(grouped: DataFrame, max_bits: int) -> DataFrame:
+    """(a, b): groups of (fp, root) with members that differ in at most max_bits bits; enough of these pairs to join all such groups.
+
+    Two fingerprints are that near exactly when some value lies at most half of max_bits away from each.  So every fingerprint
+    goes to all values around it, and whoever shares a value is linked, without a comparison of pairs.  Of an odd max_bits only one
+    of the two may be the bit further away.
+    """
+    near, far = max_bits // 2, (max_bits + 1) // 2
+    bits = [1 << b for b in range(63)] + [-1 << 63]
+    around = [(r > near, sum(some)) for r in range(far + 1) for some in combinations(bits, r)]
+
+    def values(further: bool) -> DataFrame:
+        ball = F.expr(f"explode(array({','.join(f'{mask}L' for outer, mask in around if outer == further)}))")
+        rows = grouped.select("fp", "root", ball.alias("mask"))
+        return rows.select(F.col("fp").bitwiseXOR(F.col("mask")).alias("value"), F.lit(further).alias("further"), "root")
+
+    rows = values(False).unionByName(values(True)) if far > near else values(False)
+    first = F.first(F.struct("further", "root")).over(Window.partitionBy("value").orderBy("further", "root"))
+    met = rows.withColumn("first", first).where("not first.further and root != first.root")
+    return met.select(F.col("first.root").alias("a"), F.col("root").alias("b")).distinct()
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """(fp, root): the group, named by its smallest member, of each fingerprint that has a link to another one."""
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
@@ -98,16 +120,11 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     met = stored(keyed.join(shared.select("key", "centre"), "key").select("key", turned_back("value"), turned_back("centre")), "met")
     first = components(met.select(F.col("centre").alias("a"), F.col("fp").alias("b")).where("a != b").where(near))
 
-    # Keys whose fingerprints are not yet in one group: whoever is outside the key's largest group looks at all of the key.
+    # Only fingerprints under a key that still holds several groups can have links that are not yet known.
     grouped = stored(met.join(first, met["fp"] == first["node"], "left")
                      .select("key", "fp", F.coalesce("root", "fp").alias("root")), "grouped")
-    sizes = grouped.groupBy("key", "root").count()
-    main = (sizes.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
-            .where("groups > 1").select("key", "main"))
-    mixed = grouped.join(main, "key")
-    outside = mixed.where("root != main").select("key", F.col("fp").alias("a"), F.col("root").alias("root_a"))
-    pairs = outside.join(mixed.select("key", F.col("fp").alias("b"), F.col("root").alias("root_b")), "key")
-    bridges = pairs.where("root_a != root_b").where(near).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    mixed = grouped.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("key")
+    bridges = _bridges(grouped.join(mixed, "key", "left_semi").select("fp", "root").distinct(), max_bits)
     second = components(bridges).select(F.col("node").alias("old"), F.col("root").alias("joined"))
     firsts = (first.select(F.col("node").alias("fp"), F.col("root").alias("old"))
               .union(second.select(F.col("old").alias("fp"), "old")).distinct())
