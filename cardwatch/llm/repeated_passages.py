@@ -13,8 +13,8 @@ But a corpus has as many suffixes as bytes.  So the work is narrowed in steps th
 3. The suffixes of these are sorted, those of an anchor in one task.  Prefix sums of a polynomial give the hash of any part of the
    bytes, so a binary search finds how far two suffixes agree, and a merge sort needs few such comparisons.  Neighbours
    that agree in LENGTH bytes by their hashes are compared byte by byte.
-4. An anchor with more than MOST_STRETCHES different stretches would be too much for one task.  Its strings are counted instead,
-   each under two independent hashes, wherever Spark puts them.
+4. An anchor with more than MOST_STRETCHES different stretches would be too much for one task.  Its strings are sorted like the
+   stretches in step 2 instead, each under two independent hashes, so equal ones stand side by side in however many tasks.
 
 Defined results: a null or empty text has no bytes, and texts shorter than LENGTH stay whole.  Repeated rows are texts of their
 own, so they remove each other.  Rows of the same doc_id, or without one, are told apart by their texts.
@@ -28,7 +28,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.storage import stored
@@ -271,7 +271,7 @@ def _bytes_of_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes for every string of the stretches (doc_id, text_hash, begin, data)."""
+    """Every string of the stretches (doc_id, text_hash, begin, data) as a stretch of its own, under two hashes of all its bytes."""
     for batch in batches:
         for doc_id, text_hash, begin, data in zip(*(column.to_pylist() for column in batch.columns)):
             data = np.frombuffer(data, np.uint8)
@@ -279,7 +279,8 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             hashes = [_spread(Hashes(data, which).of(places, places + LENGTH)).view(np.int64) for which in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc_id] * len(places), pa.int64()), pa.array([text_hash] * len(places), pa.int32()),
-                 pa.array(places + begin), *map(pa.array, hashes)], names=["doc_id", "text_hash", "begin", "first", "second"])
+                 pa.array(places + begin), pa.array(np.ones(len(places), np.int32)), *map(pa.array, hashes)],
+                names=["doc_id", "text_hash", "begin", "strings", "anchor", "whole"])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -290,16 +291,21 @@ def _same_text(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
 
 
+def _marked(found: DataFrame) -> DataFrame:
+    """The stretches that are repeated or open.  Equal ones may be dealt to several tasks, however many they are."""
+    order = ["anchor", "whole", "doc_id", "begin"]
+    schema = ", ".join(f"{name} {kind}" for name, kind in found.dtypes)
+    return found.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compared, f"{schema}, repeated boolean, open boolean")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, begin, end): bytes of docs (doc_id, text) under repeated strings; spans of a text may overlap."""
     texts = _texts(docs)
     long_enough = texts.where(F.octet_length("text") >= LENGTH)
     kind = "doc_id long, text_hash int, begin long, strings int, lead int, anchor long, whole long"
-    order = ["anchor", "whole", "doc_id", "begin"]
-    found = stored(long_enough.mapInArrow(_all_stretches, kind), "stretches")
-    marks = stored(found.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_compared, f"{kind}, repeated boolean, open boolean"), "marks")
-    spans = marks.where("repeated").select(*KEY, "begin", (F.col("begin") + F.col("strings") + LENGTH - 1).alias("end"))
+    marks = stored(_marked(stored(long_enough.mapInArrow(_all_stretches, kind), "stretches")), "marks")
+    end = (F.col("begin") + F.col("strings") + LENGTH - 1).alias("end")
+    spans = marks.where("repeated").select(*KEY, "begin", end)
 
     opened = marks.where("open")
     crowded = opened.groupBy("anchor").count().where(F.col("count") > MOST_STRETCHES).select("anchor", F.lit(True).alias("crowded"))
@@ -312,9 +318,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     place = "doc_id long, text_hash int, begin long"
     few = parts.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
     spans = spans.unionByName(few.mapInArrow(_sorted_groups, f"{place}, end long"))
-    strings = stored(parts.where("crowded").select(*KEY, "begin", "data").mapInArrow(_single_strings, f"{place}, first long, second long"), "strings")
-    often = strings.groupBy("first", "second").count().where("count > 1").drop("count")
-    return spans.unionByName(strings.join(often, ["first", "second"]).select(*KEY, "begin", (F.col("begin") + LENGTH).alias("end")))
+    strings = parts.where("crowded").select(*KEY, "begin", "data").mapInArrow(_single_strings, f"{place}, strings int, anchor long, whole long")
+    sorted_strings = stored(_marked(stored(strings, "strings")), "marks")
+    # The first and the last row of each task are open; their equals in the tasks beside are open too.
+    equal = F.count("*").over(Window.partitionBy("anchor", "whole"))
+    ends = sorted_strings.where("open").withColumn("equal", equal).where("equal > 1").drop("equal")
+    return spans.unionByName(sorted_strings.where("repeated").unionByName(ends).select(*KEY, "begin", end))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
