@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import approx, baseline, metrics, model, monitor, rules, sessions
-from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, refresh, summaries
-from cardwatch.session import scratch_path
+from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, refresh, schedule, summaries
+from cardwatch.session import lasting_path, scratch_path
 from cardwatch.sources import messages as msgsrc
 from cardwatch.sources import transactions as txsrc
 from cardwatch.sources.tables import write_version
@@ -397,6 +397,15 @@ def alert_log_backfill(spark: SparkSession, tables_dir: str, first: str = "2024-
                                         scratch_path(spark, "alert_log_backfill"))
 
 
+DETECTION_RUNS = ("2024-05-06T00:10:00+00:00", "2024-05-06T00:20:00+00:00", "2024-06-01T00:00:00+00:00")
+
+
+def scheduled_detection(spark: SparkSession, tables_dir: str, run_times: tuple[str, ...] = DETECTION_RUNS) -> DataFrame:
+    """The alert log after the scheduled job ran at these times, each run going on from the tables of the one before."""
+    times = [datetime.fromisoformat(at) for at in run_times]
+    return schedule.scheduled_detection(spark, messages(spark, tables_dir), times, lasting_path(spark, "scheduled_detection"))
+
+
 # --- attack model ------------------------------------------------------------------
 
 def _model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

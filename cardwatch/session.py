@@ -47,3 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """Where a storing job keeps its table.
+
+    With the setting spark.cardwatch.tables, a shared folder, it is the same folder on every run, so a job goes on from what
+    earlier runs stored.  Without the setting each run gets a new folder and stands alone.
+    """
+    root = spark.conf.get("spark.cardwatch.tables", None)
+    return f"{root.rstrip('/')}/{name}" if root else scratch_path(spark, name)

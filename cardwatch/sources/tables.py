@@ -31,7 +31,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in path; none when path does not exist."""
+    fs, hpath, _ = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()] if fs.exists(hpath) else []
+
+
+def committed_versions(spark: SparkSession, table_dir: str, prefix: str = VERSION_PREFIX) -> list[str]:
     """Committed version folders of a table, oldest first."""
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):
@@ -39,7 +45,7 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     names = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
                 names.append(name)
@@ -51,14 +57,15 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def new_version_path(table_dir: str) -> str:
+def new_version_path(table_dir: str, prefix: str = VERSION_PREFIX) -> str:
     stamp = f"{int(time.time() * 1000):015d}"
-    return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{table_dir.rstrip('/')}/{prefix}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+                  prefix: str = VERSION_PREFIX) -> str:
     """Write df as a new committed version of the table and return its path."""
-    path = new_version_path(table_dir)
+    path = new_version_path(table_dir, prefix)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
