@@ -3,8 +3,9 @@
 The folder holds one Parquet dataset per table (payment_txns.parquet,
 payment_messages.parquet, attack_labels.parquet, alert_events.parquet).  Each
 job reads what it needs, builds a lazy plan from the operators and returns the
-result DataFrame; jobs that maintain tables or run streams write below the
-session's spark.checkpoint.dir and return what they stored, read back.
+result DataFrame; jobs that maintain tables or run streams return what they
+stored, read back.  With the setting spark.cardwatch.tables they go on from
+what earlier runs stored there; without it each run starts with empty tables.
 Parameters default to the settings the jobs are deployed with.
 """
 
@@ -206,7 +207,7 @@ def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_transactions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the staging rows as a day-partitioned, clustered table and read it back."""
-    target = scratch_path(spark, "transactions_by_day")
+    target = lasting_path(spark, "transactions_by_day")
     version = txsrc.store_transactions_by_day(transactions(spark, tables_dir), target)
     return txsrc.read_stored_transactions(spark, version)
 
@@ -224,7 +225,7 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages, written to a quarantine table and read back."""
-    target = scratch_path(spark, "quarantine")
+    target = lasting_path(spark, "quarantine")
     version = write_version(msgsrc.quarantine_messages(messages(spark, tables_dir)), target)
     return spark.read.schema(msgsrc.QUARANTINE_SCHEMA).parquet(version)
 
@@ -232,19 +233,19 @@ def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ingest job: validated rows by UTC day, rejects quarantined, checkpointed."""
     return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
-                         scratch_path(spark, "ingest"))
+                         lasting_path(spark, "ingest"))
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic appended continuously to the day-partitioned table (run until caught up)."""
     return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
-                         scratch_path(spark, "stream_ingest"), max_files_per_trigger=1)
+                         lasting_path(spark, "stream_ingest"), max_files_per_trigger=1)
 
 
 def stream_ingest_dedup(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:
     """Streaming ingest that drops repeated deliveries of a transaction within a delay."""
     return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
-                         scratch_path(spark, "stream_ingest_dedup"), dedup_seconds=delay_seconds)
+                         lasting_path(spark, "stream_ingest_dedup"), dedup_seconds=delay_seconds)
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +273,7 @@ def publish_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest(spark, table_path(tables_dir, "payment_messages"),
-                         scratch_path(spark, "ingest"), with_publish_time=True)
+                         lasting_path(spark, "ingest"), with_publish_time=True)
 
 
 def monitor_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2024-05-06 00:10:00") -> DataFrame:
@@ -371,16 +372,19 @@ def alert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_log_append(spark: SparkSession, tables_dir: str,
                      recorded_at: str = "2024-05-08 00:00:00") -> DataFrame:
-    """Append this run's new alerts to a copy of the alert log; return the appended rows."""
-    log_dir = scratch_path(spark, "alert_log")
-    alert_events(spark, tables_dir).write.parquet(log_dir)
+    """Append this run's new alerts to the alert log; return the appended rows.
+
+    The log begins with the alerts that were recorded before it, which are imported once.
+    """
+    log_dir = lasting_path(spark, "alert_log")
+    alert_log.stored_log(spark, log_dir).add("imported", alert_events(spark, tables_dir))
     return alert_log.append_alerts(spark, _monitor(spark, tables_dir), log_dir, recorded_at)
 
 
 def alert_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old alert log cleaned to one first record per merchant-minute, stored as a new version."""
     cleaned = alert_log.dedup_log(alert_events(spark, tables_dir))
-    return spark.read.parquet(write_version(cleaned, scratch_path(spark, "alert_log_clean")))
+    return spark.read.parquet(write_version(cleaned, lasting_path(spark, "alert_log_clean")))
 
 
 def alert_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,7 +398,7 @@ def alert_log_backfill(spark: SparkSession, tables_dir: str, first: str = "2024-
     runs = alert_log.run_schedule(datetime.fromisoformat(first), datetime.fromisoformat(last),
                                   timedelta(minutes=every_minutes))
     return alert_log.backfill_in_chunks(spark, transactions(spark, tables_dir), runs,
-                                        scratch_path(spark, "alert_log_backfill"))
+                                        lasting_path(spark, "alert_log_backfill"))
 
 
 DETECTION_RUNS = ("2024-05-06T00:10:00+00:00", "2024-05-06T00:20:00+00:00", "2024-06-01T00:00:00+00:00")
@@ -482,13 +486,13 @@ def approx_distinct_cards_per_source(spark: SparkSession, tables_dir: str) -> Da
 def monitor_table_refresh(spark: SparkSession, tables_dir: str, cutoff: str = "2024-05-06 00:10:00") -> DataFrame:
     """Stored monitor built from rows before cutoff, then merged with the rest."""
     return refresh.monitor_table_refresh(spark, transactions(spark, tables_dir), cutoff,
-                                         scratch_path(spark, "monitor_store"))
+                                         lasting_path(spark, "monitor_store"))
 
 
 # --- streaming monitor ---------------------------------------------------------------
 
 def _stream_monitor(spark: SparkSession, tables_dir: str, name: str, **kwargs):
-    live = stream_monitor_mod.StreamingMonitor(spark, scratch_path(spark, name), **kwargs)
+    live = stream_monitor_mod.StreamingMonitor(spark, lasting_path(spark, name), **kwargs)
     return live.run(table_path(tables_dir, "payment_txns"))
 
 
@@ -512,7 +516,7 @@ def stream_volume_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming rules, windows, feed and model ---------------------------------------
 
 def _stream_verdicts(spark: SparkSession, tables_dir: str, name: str, **kwargs) -> StreamingVerdicts:
-    live = StreamingVerdicts(spark, scratch_path(spark, name), **kwargs)
+    live = StreamingVerdicts(spark, lasting_path(spark, name), **kwargs)
     return live.run(table_path(tables_dir, "payment_txns"))
 
 

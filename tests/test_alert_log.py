@@ -29,14 +29,35 @@ def test_matches_reference_sql(spark, folder, name, job, sql):
     assert_same_rows(job(spark, path), reference(path), sql)
 
 
-def test_second_append_adds_nothing(spark):
+@pytest.fixture
+def lasting(spark):
+    spark.conf.set("spark.cardwatch.tables", scratch_path(spark, "tables"))
+    yield
+    spark.conf.unset("spark.cardwatch.tables")
+
+
+def test_second_run_appends_nothing(spark, lasting):
+    first = jobs.alert_log_append(spark, tables_dir("odd")).count()
+    again = jobs.alert_log_append(spark, tables_dir("odd"), "2024-05-08 00:05:00").count()
+    assert first > 0 and again == 0
+
+
+def test_storing_again_replaces_and_ingesting_again_resumes(spark, lasting):
     path = tables_dir("odd")
+    for job in (jobs.store_transactions_by_day, jobs.ingest_messages):
+        first = job(spark, path).count()
+        assert first > 0 and job(spark, path).count() == first
+
+
+def test_a_live_lock_blocks_and_one_left_behind_does_not(spark):
     log_dir = scratch_path(spark, "log")
-    jobs.alert_events(spark, path).write.parquet(log_dir)
-    monitor = card_testing_monitor(read_transactions(spark, path + "/payment_txns.parquet"))
-    first = alert_log.append_alerts(spark, monitor, log_dir, "2024-05-08 00:00:00").count()
-    again = alert_log.append_alerts(spark, monitor, log_dir, "2024-05-08 00:05:00").count()
-    assert first > 0 and again == 0
+    with alert_log.single_writer(spark, log_dir):
+        with pytest.raises(RuntimeError), alert_log.single_writer(spark, log_dir):
+            pass
+        with alert_log.single_writer(spark, log_dir, timedelta(seconds=-5)):
+            pass
+    with alert_log.single_writer(spark, log_dir):
+        pass
 
 
 def _replay(spark, tx, runs):
