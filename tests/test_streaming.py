@@ -13,7 +13,7 @@ from cardwatch.operators.monitor import card_testing_monitor
 from cardwatch.plans.dashboard import volume_timeline
 from cardwatch.session import scratch_path
 from cardwatch.sources.messages import MESSAGE_SCHEMA, accepted_transactions, decode_messages, read_messages
-from cardwatch.sources.transactions import read_transactions
+from cardwatch.sources.transactions import TXN_SCHEMA, read_transactions
 from cardwatch.streaming import ingest
 from cardwatch.streaming.monitor import STREAM_MONITOR_COLUMNS, StreamingMonitor
 
@@ -86,3 +86,26 @@ def test_repeated_deliveries_are_stored_once_and_nothing_else_is_lost(spark):
         stored = ingest.ingest(spark, landing, base, dedup_seconds=600)
     assert sorted(r["message_id"] for r in stored.collect()) == [1, 2, 5, 6, 7]
     assert ingest.read_quarantine(spark, base + "/quarantine").count() == 3
+
+
+def test_minutes_appear_once_the_watermark_has_passed_them(spark):
+    # Made-up payments; the batches stand for what arrives one after the other.
+    def rows(*times):
+        return spark.createDataFrame([(str(t), dt.datetime(2024, 5, 6, 10, *t), 5.0, "shop", "card", "10.0.0.1", "approved") for t in times],
+                                     TXN_SCHEMA)
+
+    live = StreamingMonitor(spark, scratch_path(spark, "live"), buckets=2)
+
+    def minutes():
+        return {r["minute"]: r["total_transactions"] for r in live.minute_metrics().collect()}
+
+    live.handle(rows((0, 10), (1, 5)), 0)
+    assert minutes() == {}
+    live.handle(rows((3, 30)), 1)  # the watermark is 10:01:30
+    assert minutes() == {0: 1}
+    live.handle(rows((0, 50), (4, 0)), 2)  # a late row, and 10:02:00 is reached
+    assert minutes() == {0: 2, 1: 1}
+    live.handle(rows((0, 50), (4, 0)), 2)  # replayed after a stop
+    assert minutes() == {0: 2, 1: 1}
+    live.finish()
+    assert minutes() == {0: 2, 1: 1, 3: 1, 4: 1}
