@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from cardwatch.functions.columns import unix_micros
 from cardwatch.operators import approx, baseline, metrics, model, monitor, rules, sessions
 from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, refresh, schedule, summaries
+from cardwatch.plans.model_registry import ModelRegistry, promote_better
 from cardwatch.session import lasting_path, scratch_path
 from cardwatch.sources import messages as msgsrc
 from cardwatch.sources import transactions as txsrc
@@ -423,35 +425,55 @@ def _model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def _registry(spark: SparkSession) -> ModelRegistry:
+    return ModelRegistry(spark, lasting_path(spark, "attack_models"))
+
+
 def _trained(spark: SparkSession, tables_dir: str, seed: int = 42):
-    frame = _model_frame(spark, tables_dir)
+    """The model of a new training, saved and in use from now on, and its scored test rows."""
+    frame, registry = _model_frame(spark, tables_dir), _registry(spark)
     settings = model.ForestSettings(seed=seed)
-    fitted, test, cut = model.train_and_test(frame, settings, scratch_path(spark, "attack_model"))
-    return frame, fitted, test
+    saved = registry.fit_until(frame, settings.train_share, settings)
+    registry.promote(saved)
+    rows = model.training_rows(frame)
+    test = rows.where(unix_micros("timestamp") >= model.split_time(rows, settings.train_share))
+    return saved, model.score(test, saved.model)
+
+
+def _in_use(spark: SparkSession, tables_dir: str, seed: int):
+    """The saved model that scoring jobs load; only where there is none yet, one is trained."""
+    return _registry(spark).current() or _trained(spark, tables_dir, seed)[0]
 
 
 def train_attack_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Train the forest on the earlier 70% of labelled rows; scores of the later 30%."""
-    _, _, test = _trained(spark, tables_dir, seed)
-    return test.select("transaction_id", "timestamp", "is_attack", "score")
+    """Train the forest on the earlier 70% of labelled rows and save it; scores of the later 30%."""
+    return _trained(spark, tables_dir, seed)[1].select("transaction_id", "timestamp", "is_attack", "score")
+
+
+def _scored(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
+    saved = _in_use(spark, tables_dir, seed)
+    frame = rules.event_features(transactions(spark, tables_dir), labels(spark, tables_dir), with_verdicts=True)
+    return model.score(frame, saved.model)
 
 
 def attack_model_scores(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Every transaction scored by the trained forest."""
-    frame, fitted, _ = _trained(spark, tables_dir, seed)
-    return model.score(frame, fitted).select("transaction_id", "timestamp", "score")
+    """Every transaction scored by the model in use."""
+    return _scored(spark, tables_dir, seed).select("transaction_id", "timestamp", "score")
 
 
 def hybrid_verdicts(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Rules first, the forest for the rest, fraud at a score of 0.5."""
-    frame, fitted, _ = _trained(spark, tables_dir, seed)
-    return model.hybrid_verdicts(model.score(frame, fitted))
+    """Rules first, the model in use for the rest, fraud at a score of 0.5."""
+    return model.hybrid_verdicts(_scored(spark, tables_dir, seed))
 
 
 def model_evaluation(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Held-out quality of the forest: counts, ROC area, precision and recall."""
-    _, _, test = _trained(spark, tables_dir, seed)
-    return model.evaluation(test)
+    """Held-out quality of a newly trained forest: counts, ROC area, precision and recall."""
+    return model.evaluation(_trained(spark, tables_dir, seed)[1])
+
+
+def attack_model_promotion(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Retrain on newer data and promote the new model if it does better than the one in use on the latest period."""
+    return promote_better(_registry(spark), _model_frame(spark, tables_dir), model.ForestSettings(seed=seed))
 
 
 # --- approximate variants --------------------------------------------------------------
@@ -537,9 +559,7 @@ def stream_alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_model_scores(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """The trained forest's score of every transaction as the stream settles it."""
-    path = scratch_path(spark, "attack_model")
-    model.train_and_test(_model_frame(spark, tables_dir), model.ForestSettings(seed=seed), path)
-    live = _stream_verdicts(spark, tables_dir, "stream_model_scores", model_path=path)
+    """The score that the model in use gives every transaction as the stream settles it."""
+    live = _stream_verdicts(spark, tables_dir, "stream_model_scores", model_path=_in_use(spark, tables_dir, seed).path)
     return live.verdicts().select("transaction_id", "timestamp", "merchant_id", "source_ip",
                                   "model_score", "score", "is_fraud", "settled")

@@ -83,7 +83,8 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
 def score(features: DataFrame, model: PipelineModel) -> DataFrame:
     """Add score, the predicted attack probability; NULL when the frame is unknown."""
     scored = model.transform(_prepared(features))
-    prob = vector_to_array(F.col("_probability"))[1]
+    # A model that has only seen genuine rows knows no second class.
+    prob = F.coalesce(F.get(vector_to_array(F.col("_probability")), F.lit(1)), F.lit(0.0))
     keep = [c for c in features.columns]
     return scored.select(*keep, F.when(F.col("window_count").isNotNull(), prob).alias("score"))
 
@@ -121,6 +122,15 @@ def hybrid_verdicts(scored: DataFrame, cutoff: float = 0.5) -> DataFrame:
                          (final >= cutoff).alias("is_fraud"), reasons.cast("array<string>").alias("reasons"))
 
 
+def roc_area(scored: DataFrame) -> float | None:
+    """Area under the ROC curve of score against is_attack; None unless there are rows of both classes."""
+    labelled = scored.select("score", F.col("is_attack").cast("double").alias("_label"))
+    if labelled.select("_label").distinct().count() < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="_label", metricName="areaUnderROC", numBins=0)
+    return float(evaluator.evaluate(labelled))
+
+
 def evaluation(test_scored: DataFrame, cutoff: float = 0.5) -> DataFrame:
     """test_rows, test_attacks, auc, precision and recall on the held-out rows."""
     spark = test_scored.sparkSession
