@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import unix_micros
 from cardwatch.operators import approx, baseline, metrics, model, monitor, rules, sessions
-from cardwatch.plans import accuracy, alert_log, audit, dashboard, feed, refresh, schedule, summaries
+from cardwatch.plans import accuracy, alert_log, attack_outcomes, audit, dashboard, feed, refresh, schedule, summaries
 from cardwatch.plans.model_registry import ModelRegistry, promote_better
 from cardwatch.session import lasting_path, scratch_path
 from cardwatch.sources import messages as msgsrc
@@ -366,6 +366,17 @@ def monitor_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy.monitor_threshold_sweep(transactions(spark, tables_dir), labels(spark, tables_dir))
 
 
+def alert_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelled attack burst, how long it took until the monitor alerted, or nulls where it did not."""
+    tx = transactions(spark, tables_dir)
+    return attack_outcomes.alert_lead_time(tx, labels(spark, tables_dir), monitor.card_testing_monitor(tx))
+
+
+def tested_card_cashouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards that attackers found to work, with the larger purchases made on them elsewhere afterwards."""
+    return attack_outcomes.tested_card_cashouts(transactions(spark, tables_dir))
+
+
 # --- alert log ---------------------------------------------------------------------
 
 def alert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
