@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import unix_micros
 from cardwatch.operators import approx, baseline, metrics, model, monitor, rules, sessions
-from cardwatch.plans import accuracy, alert_log, attack_outcomes, audit, dashboard, feed, refresh, schedule, summaries
+from cardwatch.plans import accuracy, alert_log, attack_outcomes, audit, blocking, dashboard, feed, refresh, schedule, summaries
 from cardwatch.plans.model_registry import ModelRegistry, promote_better
 from cardwatch.session import lasting_path, scratch_path
 from cardwatch.sources import messages as msgsrc
@@ -377,6 +377,11 @@ def tested_card_cashouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attack_outcomes.tested_card_cashouts(transactions(spark, tables_dir))
 
 
+def source_block_backtest(spark: SparkSession, tables_dir: str, block_minutes: int = 60) -> DataFrame:
+    """Had each flagged source been blocked for an hour: attacks stopped and genuine payments lost, per block."""
+    return blocking.source_block_backtest(transactions(spark, tables_dir), labels(spark, tables_dir), block_minutes)
+
+
 # --- alert log ---------------------------------------------------------------------
 
 def alert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
