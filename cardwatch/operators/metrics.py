@@ -75,27 +75,38 @@ def retry_marks(tx: DataFrame) -> DataFrame:
 def minute_metrics(tx: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
     """Per merchant and UTC minute: volume, status counts, low-value share and ratios.
 
-    Plan shape: one aggregate keyed by the minute with three exact distinct
-    counts (Spark expands each row per distinct column, so a hot merchant-minute
-    is first split by value), plus the retry count, which is two stacked
-    aggregates and then a join on the already co-partitioned minute key.
+    Plan shape: one scan.  Each row is counted once under its card, once under its amount and once under its IP, so a hot
+    merchant-minute is first split by value.  The second aggregate has one row for each value: non-null ones are the distinct
+    counts, cards seen more than once are the retries, and the sums over cards are the minute's totals.
     """
     bucketed = _bucketed(tx)
     amount, status = F.col("amount"), F.col("status")
-    main = bucketed.groupBy(*K).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(status == "approved").alias("total_approved_transactions"),
-        F.count_if(status == "declined").alias("total_declined_transactions"),
-        F.avg(amount).alias("avg_amount_usd"),
-        F.count_if(amount < F.lit(float(settings.low_below))).alias("total_low_value_transactions"),
-        F.count_distinct(amount).alias("unique_amounts"),
-        F.count_distinct(F.col("card_id")).alias("unique_cards"),
-        F.count_distinct(F.col("source_ip")).alias("unique_ip_addresses"),
-    )
-    retried = (_retried_groups(bucketed).groupBy(*K)
-               .agg(F.sum("attempts").cast("long").alias("_retried_rows")))
+    values = ("card_id", "amount", "source_ip")
+    kinds = F.grouping_id(*K, *values)
+    by_value = bucketed.select(*K, *values, "status", amount.alias("usd")).groupingSets(
+        [[*map(F.col, K), F.col(value)] for value in values], *K, *values).agg(
+        kinds.alias("kind"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(status == "approved").alias("approved"), F.count_if(status == "declined").alias("declined"),
+        F.sum("usd").alias("usd"), F.count("usd").alias("priced"),
+        F.count_if(F.col("usd") < F.lit(float(settings.low_below))).alias("low"))
+    # The grouping id has a bit for each value column that a set leaves out.
+    of_card = F.col("kind") == 0b011
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(of_card, F.col(name))), F.lit(0))
+
+    main = by_value.groupBy(*K).agg(
+        total("rows").alias("total_transactions"),
+        total("approved").alias("total_approved_transactions"),
+        total("declined").alias("total_declined_transactions"),
+        F.try_divide(F.sum(F.when(of_card, F.col("usd"))), total("priced")).alias("avg_amount_usd"),
+        total("low").alias("total_low_value_transactions"),
+        F.count("amount").alias("unique_amounts"),
+        F.count("card_id").alias("unique_cards"),
+        F.count("source_ip").alias("unique_ip_addresses"),
+        F.sum(F.when(of_card & _matchable() & (F.col("rows") > 1), F.col("rows"))).alias("_retried_rows"))
     n = F.col("total_transactions")
-    return (main.join(retried, on=K, how="left")
+    return (main
             .select(*K,
                     n.cast("long").alias("total_transactions"),
                     F.col("total_approved_transactions").cast("long").alias("total_approved_transactions"),
