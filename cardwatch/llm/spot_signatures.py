@@ -2,18 +2,17 @@
 
 A spot is a common word: one of up to three letters, as function words are in most languages, or one of COMMON_WORDS.  Its
 signature is the chain of the next CHAIN content words.  These chains carry what a text says and little of the menus,
-lists and tables around it.  A fingerprint is the set of its signatures' 32-bit hashes, so it grows with the text.  Two
-fingerprints are compared by the Jaccard similarity of their sets.  Sets are partitioned by their length: those whose
-length classes are more than one apart cannot be similar to the degree LEAST_LIKENESS and count as 0 without a comparison.
+lists and tables around it.  The text's first and last CHAIN words, of whatever kind, are signatures too, so short texts have
+some.  A fingerprint is the set of its signatures' 32-bit hashes, so it grows with the text.  Two fingerprints are compared by
+the Jaccard similarity of their sets.  A caller that looks for a least likeness saves the comparison of sets whose lengths
+already rule it out.
 
-Defined results: texts with fewer than FEW_SIGNATURES signatures, mostly very short ones, add all their runs of three
-characters.  An empty or null text has the empty fingerprint, which is like another empty one only.
+Defined results: an empty or null text, or one of white space, has the empty fingerprint, which is like another empty one only.
 """
 
 from __future__ import annotations
 
 import base64
-import math
 import re
 from zlib import crc32
 
@@ -21,8 +20,6 @@ import numpy as np
 
 WORD = re.compile(r"\w+")
 CHAIN = 2
-FEW_SIGNATURES = 4
-LEAST_LIKENESS = 0.1
 # Frequent function words of more than three letters in English, French, German and Spanish.
 COMMON_WORDS = frozenset("""
     from have that their there they this were what when which will with would
@@ -42,8 +39,8 @@ def signatures(text: str | None) -> frozenset[int]:
         else:
             content.append(word)
     found = {" ".join(content[at:at + CHAIN]) for at in spots if at + CHAIN <= len(content)}
-    if len(found) < FEW_SIGNATURES and text:
-        found.update(text[at:at + 3].lower() for at in range(max(1, len(text) - 2)))
+    if ends := (text or "").lower().split():
+        found.update((" ".join(["^", *ends[:CHAIN]]), " ".join([*ends[-CHAIN:], "$"])))
     return frozenset(crc32(s.encode("utf-8", "surrogatepass")) for s in found)
 
 
@@ -52,15 +49,11 @@ def encoded(found: frozenset[int]) -> str:
     return base64.b64encode(np.sort(np.fromiter(found, np.uint32, len(found))).tobytes()).decode()
 
 
-def length_class(found: frozenset[int]) -> int:
-    return int(math.log(len(found), 1 / LEAST_LIKENESS)) if found else -2
-
-
-def likeness(a: frozenset[int], b: frozenset[int]) -> float:
-    """Jaccard similarity of two fingerprints, 0 where their lengths alone keep it below LEAST_LIKENESS."""
+def likeness(a: frozenset[int], b: frozenset[int], least: float = 0.0) -> float:
+    """Jaccard similarity of two fingerprints; 0 where their lengths alone keep it below least."""
     if not a or not b:
         return float(a == b)
-    if abs(length_class(a) - length_class(b)) > 1 or min(len(a), len(b)) < LEAST_LIKENESS * max(len(a), len(b)):
+    if min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
     shared = len(a & b)
     return shared / (len(a) + len(b) - shared)
