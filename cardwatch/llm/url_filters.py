@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 from cardwatch.llm.main_text import host
 
 
+def normal_pattern(pattern: Column) -> Column:
+    """A pattern with its host in lower case and without closing slashes, as covering_patterns() writes them."""
+    name = F.regexp_extract(pattern, r"^\s*([^/\s]*)", 1)
+    return F.concat(F.lower(name), F.regexp_extract(pattern, r"^\s*[^/\s]*(/.*?)?[/\s]*$", 1))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """(pattern, action, begins, ends) from the log (pattern, action, at); ends is null for what still holds."""
-    changes = entries.where("pattern is not null and at is not null").groupBy("pattern", "at").agg(F.min("action").alias("action"))
+    listed = entries.withColumn("pattern", normal_pattern(F.col("pattern"))).where("pattern != '' and at is not null")
+    changes = listed.groupBy("pattern", "at").agg(F.min("action").alias("action"))
     following = F.lead("at").over(Window.partitionBy("pattern").orderBy("at"))
     return (changes.select("pattern", "action", F.col("at").alias("begins"), following.alias("ends"))
             .where("action is not null"))
