@@ -22,6 +22,7 @@ import datetime as dt
 import re
 from collections.abc import Callable
 from hashlib import blake2b
+from secrets import token_hex
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -194,8 +195,15 @@ def pseudonymise(text: Column, key: str) -> Column:
     return replace(text)
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key in the setting KEY_SETTING; where it is unset, a random one that the session keeps until it ends."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with pseudonyms for its private values, under the key in the setting KEY_SETTING."""
+    """Every document with pseudonyms for its private values, under the session's key."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    new = pseudonymise(F.col("text"), spark.conf.get(KEY_SETTING, "not secret"))
+    new = pseudonymise(F.col("text"), session_key(spark))
     return docs.select("doc_id", new.alias("new")).select("doc_id", "new.text", "new.replaced")
