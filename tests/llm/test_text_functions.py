@@ -110,6 +110,17 @@ def test_signatures_of_equal_and_edited_texts():
     assert spot_signatures.likeness(empty, same) == 0
 
 
+def test_likeness_changes_little_with_each_word():
+    words = [f"{common} content{i}" for i, common in enumerate(["the", "a", "of", "to"] * 10)]
+    for n in range(4, 40):
+        whole, shorter = (spot_signatures.signatures(" ".join(words[:size])) for size in (n, n - 1))
+        assert 0.3 <= spot_signatures.likeness(whole, shorter) < 1
+    short, other = spot_signatures.signatures("to be or not"), spot_signatures.signatures("so it is")
+    assert short and other and spot_signatures.likeness(short, other) == 0
+    assert spot_signatures.likeness(frozenset(range(100)), frozenset([1])) == 0.01
+    assert spot_signatures.likeness(frozenset(range(100)), frozenset([1]), least=0.1) == 0
+
+
 def test_texts_without_letters_have_no_language():
     model = language_id.fit([])
     assert language_id.subword_counts("12 !? ½") is None

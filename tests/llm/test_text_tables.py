@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardwatch.llm import chat_windows, decontamination, language_id, secret_scan, simhash, url_filters
+from cardwatch.llm import chat_windows, decontamination, language_id, pseudonyms, secret_scan, simhash, url_filters
 
 from ..conftest import tables_dir
 
@@ -96,6 +99,41 @@ def test_windows_keep_the_budget_and_learn_each_answer_once(spark):
     assert all(len(r["text"].split()) <= chat_windows.BUDGET for r in rows)
 
 
+def test_no_window_of_several_turns_exceeds_the_budget(spark):
+    # Made-up talks: random turn sizes, unspaced Chinese text, a system turn too large to repeat, one turn over the budget.
+    rng = random.Random(2)
+    sizes = {1: [rng.randrange(400) for _ in range(80)], 2: [900, 3, 700, 5, 5], 3: [2000, 10, 5000, 10, 600], 4: [0], 5: [100, 900, 900]}
+    turns = [(talk, i, "system" if i == 0 and talk != 4 else "assistant" if i % 2 == 0 else "user", "\u4f60" * n)
+             for talk, own in sizes.items() for i, n in enumerate(own)]
+    table = spark.createDataFrame([*turns, turns[5], turns[5]], "conv_id long, turn long, role string, text string")
+    windows = chat_windows.chat_windows(table)
+    rows = sorted(windows.withColumn("tokens", chat_windows.token_count(F.col("text"))).collect(), key=lambda r: (r["conv_id"], r["window"]))
+    parts = {talk: [r["text"][r["repeated"]:] for r in rows if r["conv_id"] == talk] for talk in sizes}
+    for talk in sizes:
+        expected = sorted([t for t in [*turns, turns[5], turns[5]] if t[0] == talk], key=lambda t: t[1])
+        assert "".join(parts[talk]) == "".join(f"<|im_start|>{t[2]}\n{t[3]}<|im_end|>\n" for t in expected)
+    for r in rows:
+        one_turn = len(re.findall(r"<\|im_start\|>(?!system)", r["text"])) <= 1
+        assert r["tokens"] <= chat_windows.BUDGET or one_turn and r["text"].count("\u4f60") > 950, (r["conv_id"], r["window"], r["tokens"])
+    assert all(r["text"].startswith("<|im_start|>system") for r in rows if r["conv_id"] == 5)
+    assert len(parts[1]) < 80 * 200 / 300
+    assert chat_windows.chat_windows(table.limit(0)).count() == 0
+
+
+def test_entries_match_however_they_are_written(spark):
+    begin = dt.datetime(2024, 1, 1)
+    entries = spark.createDataFrame([("Bad.org", "block", begin), ("worse.org/X/y/", "block", begin), (" ", "block", begin),
+                                     (None, "block", begin)], "pattern string, action string, at timestamp")
+    asked = [(1, "http://www.BAD.org/x", begin), (2, "http://worse.org/X/y/z", begin), (3, "http://worse.org/x/y", begin)]
+    found = url_filters.filter_captures(spark.createDataFrame(asked, "page_id long, url string, fetched_at timestamp"), entries)
+    assert {r["page_id"]: r["pattern"] for r in found.collect()} == {1: "bad.org", 2: "worse.org/X/y", 3: None}
+
+
+def test_without_a_setting_a_session_has_its_own_secret_key(spark):
+    key = pseudonyms.session_key(spark)
+    assert len(key) == 64 and pseudonyms.session_key(spark) == key
+
+
 def test_entries_hold_only_while_listed(spark):
     day = [dt.datetime(2024, 1, d) for d in range(1, 10)]
     entries = spark.createDataFrame([("bad.org", "block", day[1]), ("bad.org", None, day[5]), ("bad.org/ok", "allow", day[3])],
