@@ -7,6 +7,7 @@ whole-stage code generation and never call Python per row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,20 @@ def minute_start(date: Column | str = "date", hour: Column | str = "hour",
     return F.timestamp_micros(micros)
 
 
+def hour_start(ts: Column | str) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(unix_micros(ts) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+
+
+def utc_time(at: Column | datetime | str) -> Column:
+    """A moment given as a parameter: without an offset it is UTC, whatever the session time zone.  Columns stay as they are."""
+    if isinstance(at, Column):
+        return at
+    moment = datetime.fromisoformat(at) if isinstance(at, str) else at
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return F.timestamp_micros(F.lit((moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, NULL when the divisor is 0 or NULL."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

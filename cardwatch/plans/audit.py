@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_MONITOR, MINUTE_KEY, TXN_FIELDS, MonitorSettings
+from cardwatch.functions.columns import utc_time
 from cardwatch.operators.monitor import card_testing_monitor
 
 K = list(MINUTE_KEY)
@@ -25,7 +26,7 @@ def published_until(ingested: DataFrame, as_of: str | None) -> DataFrame:
     filter is a plain column predicate, so it reaches the Parquet scan.
     """
     if as_of is not None:
-        ingested = ingested.where(F.col("publish_time") <= F.lit(as_of).cast("timestamp"))
+        ingested = ingested.where(F.col("publish_time") <= utc_time(as_of))
     return ingested.select(*TXN_FIELDS)
 
 

@@ -26,7 +26,7 @@ def alert_messages(verdicts: DataFrame, windows: DataFrame) -> DataFrame:
     events = (verdicts.where(F.col("is_fraud"))
               .select(F.lit("event").alias("kind"), F.col("transaction_id").alias("key"),
                       F.to_json(F.struct(*EVENT_FIELDS), JSON_OPTIONS).alias("value")))
-    start_text = F.date_format(F.col("window_start"), ISO_MICROS)
+    start_text = F.to_csv(F.struct("window_start"), {"timeZone": "UTC", "timestampFormat": ISO_MICROS})
     win = windows.select(
         F.lit("window").alias("kind"),
         F.concat_ws("|", F.col("merchant_id"), F.col("source_ip"), start_text).alias("key"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.config import METRIC_NAMES
-from cardwatch.functions.columns import minute_parts, minute_start
+from cardwatch.functions.columns import hour_start, minute_parts, minute_start
 from cardwatch.functions.text import canonical_merchant
 
 LOW_VALUE_BELOW = 10.0
@@ -89,9 +89,8 @@ def top_declining_sources(tx: DataFrame, k: int = 50, low_below: float = LOW_VAL
 
 def source_hourly_fanout(tx: DataFrame, low_below: float = LOW_VALUE_BELOW) -> DataFrame:
     """Per source IP and UTC hour: attempts, distinct cards and merchants, declines, low values."""
-    hour_start = F.date_trunc("hour", F.col("timestamp"))
     return (tx.where(F.col("source_ip").isNotNull() & F.col("timestamp").isNotNull())
-            .select("source_ip", hour_start.alias("hour_start"), "card_id", "merchant_id",
+            .select("source_ip", hour_start("timestamp").alias("hour_start"), "card_id", "merchant_id",
                     "status", "amount")
             .groupBy("source_ip", "hour_start")
             .agg(F.count(F.lit(1)).alias("attempts"),
@@ -111,10 +110,9 @@ def card_merchant_spread(tx: DataFrame, min_merchants: int = 2,
     (card, hour), so a card that holds many rows is still combined map-side, and
     the distinct merchant count is first aggregated by (card, hour, merchant).
     """
-    hour_start = F.date_trunc("hour", F.col("timestamp"))
     cleaned = (tx.where(F.col("card_id").isNotNull() & F.col("timestamp").isNotNull())
                .select(F.upper("card_id").alias("card"),
-                       hour_start.alias("hour_start"),
+                       hour_start("timestamp").alias("hour_start"),
                        canonical_merchant(F.col("merchant_id")).alias("merchant"),
                        (F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "declined").alias("is_declined"),
                        "amount", "timestamp"))

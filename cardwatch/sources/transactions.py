@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.config import TXN_FIELDS
-from cardwatch.functions.columns import minute_parts
+from cardwatch.functions.columns import minute_parts, utc_time
 from cardwatch.sources.tables import write_version
 
 TXN_SCHEMA = T.StructType([
@@ -121,8 +121,8 @@ def _rule_conditions():
                                                      | (F.abs(amount) == float("inf")))
     conditions["zero_amount"] = amount == 0
     conditions["time_outside"] = F.col("timestamp").isNotNull() & (
-        (F.col("timestamp") < F.lit("2024-01-01 00:00:00").cast("timestamp"))
-        | (F.col("timestamp") > F.lit("2030-01-01 00:00:00").cast("timestamp")))
+        (F.col("timestamp") < utc_time("2024-01-01"))
+        | (F.col("timestamp") > utc_time("2030-01-01")))
     untrimmed = None
     for name in ("merchant_id", "card_id", "source_ip"):
         # \s-class white space at either end, as str.strip() understands it
