@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.llm import chat_windows, decontamination, language_id, pseudonyms, secret_scan, simhash, url_filters
+from cardwatch.llm import chat_windows, decontamination, language_id, main_text, pseudonyms, secret_scan, simhash, url_filters
 
 from ..conftest import tables_dir
 
@@ -142,3 +142,31 @@ def test_entries_hold_only_while_listed(spark):
              (4, "http://bad.org/x", day[6]), (5, None, day[2]), (6, "http://good.org", None)]
     found = url_filters.filter_captures(spark.createDataFrame(asked, "page_id long, url string, fetched_at timestamp"), entries)
     assert {r["page_id"]: r["action"] for r in found.collect()} == {1: None, 2: "block", 3: "allow", 4: None, 5: None, 6: None}
+
+
+def test_what_recurs_on_a_site_is_no_main_text(spark):
+    # Made-up pages: menus and share bars without a telling tag, and parts of articles with classes like those of notices.
+    plain = "<div><a>Start</a> <a>Shop</a></div><div>{0}<p>{0} is long enough to be the text of this page</div><div>Call us</div>"
+    article = ("<article><p>Story {0} goes on for a while, as stories do, until it ends</p><div class=share>Post it</div>"
+               "<p class=alert>Beware {0}</p><section class='search-results share'>Found {0}</section></article>")
+    pages = [(i, f"http://plain.example/{i}", plain.format(f"text{i}"), "x", 0) for i in range(300)]
+    pages += [(1000 + i, f"http://news.example/{i}", article.format(f"tale{i}"), "x", 0) for i in range(12)]
+    pages += [(2000 + i, f"http://small.example/{i}", plain.format(f"text{i}"), "x", 0) for i in range(3)]
+    pages += [(3000 + i, f"http://copies.example/{i}", plain.format("text"), "x", 0) for i in range(50)]
+    pages += [(4000, None, None, None, None), (4001, None, "", None, None), (None, "no url", "<p>a", None, None), pages[0]]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, site string, page long")
+    found = main_text.extract_main_text(table).collect()
+    assert len(found) == len(pages)
+    for r in found:
+        n = r["page_id"]
+        if n is None or n >= 4000:
+            want = "a" if n is None else ""
+        elif 1000 <= n < 2000:
+            tale = f"tale{n - 1000}"
+            want = f"Story {tale} goes on for a while, as stories do, until it ends Beware {tale} Found {tale}"
+        else:
+            name = f"text{n % 1000}" if n < 3000 else "text"
+            text = f"{name} {name} is long enough to be the text of this page"
+            want = text if n < 1000 else f"Start Shop {text} Call us"
+        assert (r["text"], r["n_chars"]) == (want, len(want)), n
+    assert main_text.extract_main_text(table.limit(0)).count() == 0
