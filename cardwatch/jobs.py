@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import unix_micros
 from cardwatch.operators import approx, baseline, metrics, model, monitor, rules, sessions
-from cardwatch.plans import accuracy, alert_log, attack_outcomes, audit, blocking, dashboard, feed, refresh, schedule, summaries
+from cardwatch.plans import accuracy, alert_log, attack_outcomes, audit, backfill, blocking, dashboard, feed, refresh, schedule, summaries
 from cardwatch.plans.model_registry import ModelRegistry, promote_better
 from cardwatch.session import lasting_path, scratch_path
 from cardwatch.sources import messages as msgsrc
@@ -413,10 +413,9 @@ def alert_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_log_backfill(spark: SparkSession, tables_dir: str, first: str = "2024-05-06T00:05:00+00:00",
                        last: str = "2024-05-08T00:00:00+00:00", every_minutes: int = 5) -> DataFrame:
     """The alert log a five-minute schedule would have written, rebuilt with resumable chunks."""
-    runs = alert_log.run_schedule(datetime.fromisoformat(first), datetime.fromisoformat(last),
-                                  timedelta(minutes=every_minutes))
-    return alert_log.backfill_in_chunks(spark, transactions(spark, tables_dir), runs,
-                                        lasting_path(spark, "alert_log_backfill"))
+    runs = backfill.run_schedule(datetime.fromisoformat(first), datetime.fromisoformat(last),
+                                 timedelta(minutes=every_minutes))
+    return backfill.backfill_alert_log(spark, transactions(spark, tables_dir), runs, lasting_path(spark, "alert_log_backfill"))
 
 
 DETECTION_RUNS = ("2024-05-06T00:10:00+00:00", "2024-05-06T00:20:00+00:00", "2024-06-01T00:00:00+00:00")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import jobs
 from cardwatch.operators.monitor import card_testing_monitor
-from cardwatch.plans import alert_log
+from cardwatch.plans import alert_log, backfill
 from cardwatch.plans import alert_log_sql as S
 from cardwatch.session import scratch_path
 from cardwatch.sources.transactions import read_transactions
@@ -78,10 +78,14 @@ def _replay(spark, tx, runs):
 def test_backfill_equals_run_by_run_replay(spark, folder):
     tx = read_transactions(spark, tables_dir(folder) + "/payment_txns.parquet")
     start = datetime(2024, 5, 6, 0, 5, tzinfo=timezone.utc)
-    runs = alert_log.run_schedule(start, start + timedelta(minutes=30), timedelta(minutes=5))
-    want = _replay(spark, tx, runs)
-    got = alert_log.backfill_in_chunks(spark, tx, runs, scratch_path(spark, "backfill"), runs_per_chunk=3)
-    assert normalized_rows(spark_rows(got)) == normalized_rows(spark_rows(want))
-    # one pass over all runs gives the same log as the chunked build
-    again = alert_log.backfill_alert_log(tx, runs)
-    assert normalized_rows(spark_rows(again)) == normalized_rows(spark_rows(want))
+    runs = backfill.run_schedule(start, start + timedelta(minutes=30), timedelta(minutes=5))
+    want = normalized_rows(spark_rows(_replay(spark, tx, runs)))
+    log_dir = scratch_path(spark, "backfill")
+    # A backfill that stopped after its first chunk goes on from there.
+    backfill.backfill_alert_log(spark, tx, runs[:3], log_dir, runs_per_chunk=3)
+    got = backfill.backfill_alert_log(spark, tx, runs, log_dir, runs_per_chunk=3)
+    assert want and normalized_rows(spark_rows(got)) == want
+    again = backfill.backfill_alert_log(spark, tx.limit(0), runs, log_dir, runs_per_chunk=3)
+    assert normalized_rows(spark_rows(again)) == want
+    at_once = backfill.backfill_alert_log(spark, tx, runs, scratch_path(spark, "backfill"))
+    assert normalized_rows(spark_rows(at_once)) == want
