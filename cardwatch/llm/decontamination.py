@@ -7,9 +7,12 @@ consecutive words of the item, or all of a shorter item, agree in at least AGREE
 
 The masks miss nothing that agrees so far.  Three substituted words leave two of a window's five runs of three words whole,
 and MASKS has a mask for each distance between two such runs.  One substituted word in five leaves four words that one of
-SHORT_MASKS hashes; items shorter than a window use these, and documents only when there are such items.  Items of fewer
-than LEAST_WORDS words say too little to be found and are left out.  The benchmark's hashes are sent to all executors while
-there are at most BROADCAST_SEEDS of them; a larger benchmark is joined by a shuffle.
+SHORT_MASKS hashes; items shorter than a window use these.  Items of up to four words are found word for word.  Documents are
+hashed with the masks that some item needs.
+
+Every hash carries the words less than a window away from its place, which is all that a comparison needs, so its size doesn't
+depend on the text's.  The benchmark's hashes are sent to all executors while there are at most BROADCAST_SEEDS of them, about
+300 bytes each; a larger benchmark is joined by a shuffle.
 
 Defined results: null and empty texts on either side never match.  Repeated documents are each found, repeated items give
 repeated findings once each.
@@ -17,6 +20,8 @@ repeated findings once each.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +33,14 @@ MASKS = ("111111", "111000111", "111000000111", "111000000000111")
 SHORT_MASKS = ("1111", "11011", "10111", "11101")
 WINDOW = 15
 AGREEMENT = 0.8
-LEAST_WORDS = 5
-BROADCAST_SEEDS = 1_000_000
+BROADCAST_SEEDS = 250_000
+AROUND = 2 * WINDOW - 1
+BLOCK = 256
+
+
+def masks_of(size: int) -> tuple[str, ...]:
+    """The masks for items of this many words."""
+    return MASKS if size >= WINDOW else SHORT_MASKS if size > 4 else ("1" * size,)
 
 
 def word_hashes(text: Column) -> Column:
@@ -39,42 +50,52 @@ def word_hashes(text: Column) -> Column:
 
 
 def seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """Every place of rows (words, ...) with the hash of each mask there, as (at, seed); at counts from 0."""
-    # The outer form keeps the planner from cutting the text once more to look for empty ones.
-    placed = rows.select("*", F.posexplode_outer("words").alias("at", "word"))
-    hashes = [F.when(F.col("at") + len(mask) <= F.size("words"),
-                     F.xxhash64(F.lit(mask), *[F.get("words", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1"]))
+    """The hash of each mask at every place of rows (words, ...), as (seed, around) instead of words.
+
+    around has AROUND words, that of the place in the middle, and null before and after the text.
+    """
+    edge = F.array_repeat(F.lit(None).cast("long"), WINDOW - 1)
+    padded = rows.withColumn("words", F.concat(edge, "words", edge))
+    # Long texts are cut into overlapping blocks first, because every place gets a copy of what it is taken from.
+    last = F.greatest(F.size("words") - AROUND, F.lit(0))
+    blocks = F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK)), lambda i: F.slice("words", i + 1, BLOCK + AROUND - 1))
+    # The outer forms keep the planner from cutting the text once more to look for empty ones.
+    blocked = padded.select("*", F.explode_outer(blocks).alias("block")).drop("words")
+    places = F.sequence(F.lit(1), F.greatest(F.size("block") - AROUND + 1, F.lit(1)))
+    placed = blocked.select("*", F.explode_outer(places).alias("at"))
+    placed = placed.withColumn("around", F.slice("block", F.col("at"), AROUND)).drop("block", "at")
+    hashes = [F.when(F.get("around", F.lit(WINDOW + len(mask) - 2)).isNotNull() & F.get("around", F.lit(WINDOW - 1)).isNotNull(),
+                     F.xxhash64(F.lit(mask), *[F.get("around", F.lit(WINDOW - 1 + i)) for i, bit in enumerate(mask) if bit == "1"]))
               for mask in masks]
-    return placed.select("*", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null").drop("word")
+    return placed.select("*", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 
 
-def agreement(item: Column, found: Column, equal: Column) -> Column:
-    """The best share of equal places in any WINDOW consecutive ones, or in all of a shorter item."""
-    size = F.least(F.size(item), F.lit(WINDOW))
-    windows = F.sequence(F.lit(1), F.greatest(F.size(found) - size, F.lit(0)) + 1)
-    return F.array_max(F.transform(windows, lambda i: F.size(F.filter(F.slice(equal, i, size), lambda e: e)))) / size
+def agreement(item: Column, found: Column, size: Column) -> Column:
+    """The best share of equal places in any WINDOW consecutive ones; of an item shorter than that, in all of its size."""
+    equal = F.zip_with(item, found, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    windows = F.sequence(F.lit(1), F.lit(WINDOW))
+    return F.array_max(F.transform(windows, lambda i: F.size(F.filter(F.slice(equal, i, WINDOW), lambda e: e)))) / size
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_hash, item_id, agreement) for each document (doc_id, text) and item (item_id, text) found in it."""
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS)
-    items = stored(items.distinct(), "items")
-    short = F.size("words") < WINDOW
-    known = seeds(items.where(~short), MASKS).unionByName(seeds(items.where(short), SHORT_MASKS))
-    known = stored(known.select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item")), "seeds")
-    masks = MASKS if items.where(short).isEmpty() else MASKS + SHORT_MASKS
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
+    items = stored(items.withColumn("size", F.least(F.size("words"), F.lit(WINDOW))), "items")
+    sizes = {masks_of(r["size"]): [] for r in items.select("size").distinct().collect()}
+    if not sizes:
+        return docs.select("doc_id", text_hash().alias("text_hash"), F.lit(None).cast(benchmark.schema["item_id"].dataType).alias(
+            "item_id"), F.lit(None).cast("double").alias("agreement")).limit(0)
+    for size in range(1, WINDOW + 1):
+        if masks_of(size) in sizes:
+            sizes[masks_of(size)].append(size)
+    known = reduce(DataFrame.unionByName, [seeds(items.where(F.col("size").isin(own)), masks) for masks, own in sizes.items()])
+    known = stored(known.withColumnRenamed("around", "item"), "seeds")
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
+    masks = tuple(sorted({mask for own in sizes for mask in own}))
     places = seeds(docs.select("doc_id", text_hash().alias("text_hash"), word_hashes(F.col("text")).alias("words")), masks)
-    # The document's words beside the item's, once for each alignment; the item may begin before the document does.
-    begin = F.col("at") - F.col("item_at")
-    cut = F.greatest(-begin, F.lit(0))
-    hits = places.join(known, "seed").select(
-        "doc_id", "text_hash", "item_id", F.slice("item", cut + 1, F.size("item")).alias("item"),
-        F.slice("words", begin + cut + 1, F.size("item") - cut).alias("found")).distinct()
-    equal = F.zip_with("item", "found", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    found = hits.groupBy("doc_id", "text_hash", "item_id").agg(
-        F.max(agreement(F.col("item"), F.col("found"), equal)).alias("agreement"))
+    found = places.join(known, "seed").groupBy("doc_id", "text_hash", "item_id").agg(
+        F.max(agreement(F.col("item"), F.col("around"), F.col("size"))).alias("agreement"))
     return found.where(F.col("agreement") >= AGREEMENT)
 
 

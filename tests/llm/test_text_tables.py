@@ -42,8 +42,8 @@ def test_substituted_passage_is_found(spark, docs):
 
 
 def test_masks_hit_every_accepted_pattern_of_substitutions():
-    for size in range(decontamination.LEAST_WORDS, decontamination.WINDOW + 1):
-        masks = decontamination.MASKS if size == decontamination.WINDOW else decontamination.SHORT_MASKS
+    for size in range(1, decontamination.WINDOW + 1):
+        masks = decontamination.masks_of(size)
         hashed = [{at + i for i, bit in enumerate(mask) if bit == "1"} for mask in masks for at in range(size - len(mask) + 1)]
         most = max(n for n in range(size) if (size - n) / size >= decontamination.AGREEMENT)
         for substituted in combinations(range(size), most):
@@ -59,6 +59,34 @@ def test_passages_with_every_fifth_word_substituted_are_found(spark):
     assert {r["doc_id"] for r in found.where("doc_id = item_id").collect()} == set(texts)
 
 
+def test_found_items_are_those_of_a_comparison_at_every_place(spark):
+    # Made-up texts of few different words, so that items of all sizes agree with some places more or less.
+    rng = random.Random(5)
+    items = [(n, [rng.choice("abcdefgh") for _ in range(size)]) for n, size in enumerate([*range(1, 20), 40, 600])]
+    texts = []
+    for n in range(60):
+        words = [rng.choice("abcdefgh") for _ in range(rng.choice([0, 3, 30, 250, 256, 300]))]
+        own = [rng.choice("xyz") if rng.random() < 0.15 else word for word in rng.choice(items)[1]]
+        at = rng.randrange(len(words) + 1)
+        texts.append((n, words[:at] + own[rng.randrange(3):] + words[at:]))
+
+    def agrees(item, text):
+        size = min(len(item), 15)
+        for i in range(len(item) - size + 1):
+            for j in range(1 - size, len(text)):
+                equal = sum(item[i + k] == text[j + k] for k in range(max(0, -j), min(size, len(text) - j)))
+                if equal >= 0.8 * size:
+                    return True
+        return False
+
+    docs, benchmark = (spark.createDataFrame([(n, " ".join(words)) for n, words in rows], f"{name} long, text string")
+                       for rows, name in ((texts, "doc_id"), (items, "item_id")))
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(d, i) for d, text in texts for i, item in items if agrees(item, text)}
+    assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
+    assert decontamination.contaminated(docs.limit(0), benchmark).count() == 0
+
+
 def test_secrets_are_masked_and_other_rows_stay(spark, docs):
     masked = {r["doc_id"]: r for r in secret_scan.mask_secrets(spark, docs, "").collect()}
     assert masked[6]["text"] == 'key token = "[SECRET]" and 1234567890123456' and masked[6]["n_chars"] == 43
