@@ -34,13 +34,14 @@ WORD_CUT = 2
 FILL_STEP = 8
 BLOCK_TOKENS = 1 << 20
 REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 20  # characters, so that all remembered words take at most about 400 MB
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
 class WordIds:
-    """Ids of texts as little-endian 32-bit numbers; those of words after a space are remembered.
+    """Ids of texts as little-endian 32-bit numbers; those of short words after a space are remembered.
 
     vocabulary is a file of base64 tokens and their ids.  No token spans the place between a character and a space, so a
     text can be cut there.  That doesn't hold after white space, so a text with a space after white space is encoded as a
@@ -67,8 +68,9 @@ class WordIds:
         starts = (4 * np.flatnonzero(self.begins_word[np.frombuffer(ids, np.uint32)])).tolist()
         self.known |= zip(new, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)])))
         encoded = self.whole(first) + b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > REMEMBERED_WORDS:
-            for word in new:
+        full = len(self.known) > REMEMBERED_WORDS
+        for word in new:
+            if full or len(word) > LONGEST_REMEMBERED:
                 del self.known[word]
         return encoded
 

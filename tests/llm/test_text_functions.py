@@ -35,10 +35,11 @@ def test_ids_equal_those_of_the_tokenizer_and_pieces_cover_each_document_once():
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     words = packing.word_ids(packing.read_vocabulary(folder))
-    texts = ["", "<|endoftext|> a", "  two  spaces ", "word " * 3000, "x" * 5000, *random_texts(500)]
+    texts = ["", "<|endoftext|> a", "  two  spaces ", "word " * 3000, "x" * 5000, "long " + "\u4f60" * 3000 + " word", *random_texts(500)]
     ids = [words.encode(t) for t in texts]
     for text, found in zip(texts, ids):
         assert np.frombuffer(found, np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert words.known and max(map(len, words.known)) <= packing.LONGEST_REMEMBERED
     documents = [(i, found + bytes(4)) for i, found in enumerate(ids)]
     rows = [r for block in packing.pack(iter(documents), words.ends_sentence, 64, 0) for r in block]
     filled: dict[int, int] = {}
