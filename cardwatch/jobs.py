@@ -19,7 +19,20 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import unix_micros
 from cardwatch.operators import approx, baseline, metrics, model, monitor, rules, sessions
-from cardwatch.plans import accuracy, alert_log, attack_outcomes, audit, backfill, blocking, dashboard, feed, refresh, schedule, summaries
+from cardwatch.plans import (
+    accuracy,
+    alert_log,
+    attack_outcomes,
+    audit,
+    backfill,
+    blocking,
+    burst_sessions,
+    dashboard,
+    feed,
+    refresh,
+    schedule,
+    summaries,
+)
 from cardwatch.plans.model_registry import ModelRegistry, promote_better
 from cardwatch.session import lasting_path, scratch_path
 from cardwatch.sources import messages as msgsrc
@@ -180,6 +193,11 @@ def card_merchant_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.card_merchant_spread(transactions(spark, tables_dir))
 
 
+def source_card_burst_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 30) -> DataFrame:
+    """Per source IP, sessions of attempts with their cards and share of declines, to rank whole attack campaigns."""
+    return burst_sessions.source_card_burst_sessions(transactions(spark, tables_dir), gap_seconds)
+
+
 def source_merchant_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source IP and day, sources that reach two or more merchants."""
     return summaries.source_merchant_spread(transactions(spark, tables_dir))

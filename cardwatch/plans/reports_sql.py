@@ -139,3 +139,19 @@ SELECT transaction_id, count(*) AS copies,
   min("timestamp") AS first_timestamp
 FROM payment_txns WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING count(*) > 1"""
+
+SOURCE_CARD_BURST_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce("timestamp" - lag("timestamp") OVER (PARTITION BY source_ip ORDER BY "timestamp") > INTERVAL 30 SECONDS, true)
+    AS begins
+  FROM payment_txns WHERE source_ip IS NOT NULL AND "timestamp" IS NOT NULL
+), numbered AS (
+  SELECT *, sum(begins::int) OVER (PARTITION BY source_ip ORDER BY "timestamp", begins DESC ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked
+)
+SELECT source_ip, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS attempts,
+  count(DISTINCT card_id) AS cards, count(DISTINCT merchant_id) AS merchants,
+  count(*) FILTER (WHERE status = 'declined') AS declined,
+  count(*) FILTER (WHERE status = 'declined') / count(*) AS decline_share,
+  count(*) FILTER (WHERE amount < 10) AS low_value
+FROM numbered GROUP BY source_ip, session"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch import jobs
 from cardwatch.plans import reports_sql as R
+from cardwatch.plans.burst_sessions import source_card_burst_sessions
 
 from .conftest import assert_same_rows, tables_dir
 from .monitor_reference import reference
@@ -25,6 +27,7 @@ CASES = [
     ("source_hourly_fanout", jobs.source_hourly_fanout, R.SOURCE_HOURLY_FANOUT_SQL),
     ("source_merchant_spread", jobs.source_merchant_spread, R.SOURCE_MERCHANT_SPREAD_SQL),
     ("card_merchant_spread", jobs.card_merchant_spread, R.CARD_MERCHANT_SPREAD_SQL),
+    ("source_card_burst_sessions", jobs.source_card_burst_sessions, R.SOURCE_CARD_BURST_SESSIONS_SQL),
     ("duplicate_transactions", jobs.duplicate_transactions, R.DUPLICATE_TRANSACTIONS_SQL),
     ("monitor_with_settings", jobs.monitor_with_settings, "FROM monitor_with_settings"),
 ]
@@ -61,3 +64,11 @@ def test_dedup_keeps_one_row_per_id_and_all_null_ids(spark, folder):
     from .conftest import _norm
     stored = {tuple(_norm(v, 12) for v in r) for r in stored}
     assert all(tuple(_norm(v, 12) for v in r) in stored for r in rows)
+
+
+def test_attempts_exactly_the_gap_apart_are_one_session(spark):
+    # Made-up attempts of one source, in seconds.
+    rows = [(at, "9.9.9.9", f"card{at}", "shop", "declined", 5.0) for at in (0, 30, 61, 61, 91, 122)]
+    tx = spark.createDataFrame(rows, "at long, source_ip string, card_id string, merchant_id string, status string, amount double")
+    found = source_card_burst_sessions(tx.withColumn("timestamp", F.timestamp_seconds("at")))
+    assert sorted((r["attempts"], r["cards"]) for r in found.collect()) == [(1, 1), (2, 2), (3, 2)]
