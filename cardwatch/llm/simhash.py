@@ -14,6 +14,8 @@ the same keys again and again.  Its members are first compared with the smallest
 row each.  Only where a key then still holds several groups, its fingerprints are looked up once more, under all values
 around the whole fingerprint.  That takes about 2,000 rows for each of them with four bits, however many they are.
 
+Every table here grows with the corpus, so all joins are sort-merge joins and nothing passes through the driver.
+
 Defined results: a null text counts as empty; a text without words has fingerprint zero and is linked like any other.
 Repeated rows keep their places in the result.  A group in which no row has a doc_id has the component_id null.
 """
@@ -117,18 +119,21 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     def turned_back(value: str) -> Column:
         return F.when(F.col("key") < 0, _turned(value)).otherwise(F.col(value)).alias("fp" if value == "value" else value)
 
-    met = stored(keyed.join(shared.select("key", "centre"), "key").select("key", turned_back("value"), turned_back("centre")), "met")
+    met = stored(keyed.join(shared.select("key", "centre").hint("merge"), "key").select("key", turned_back("value"), turned_back("centre")), "met")
     first = components(met.select(F.col("centre").alias("a"), F.col("fp").alias("b")).where("a != b").where(near))
 
     # Only fingerprints under a key that still holds several groups can have links that are not yet known.
-    grouped = stored(met.join(first, met["fp"] == first["node"], "left")
+    grouped = stored(met.join(first.hint("merge"), met["fp"] == first["node"], "left")
                      .select("key", "fp", F.coalesce("root", "fp").alias("root")), "grouped")
     mixed = grouped.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("key")
-    bridges = _bridges(grouped.join(mixed, "key", "left_semi").select("fp", "root").distinct(), max_bits)
+    open_groups = grouped.join(mixed.hint("merge"), "key", "left_semi").select("fp", "root").distinct()
+    # Each of these few rows becomes thousands, so they are dealt to all tasks first.
+    tasks = int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bridges = _bridges(open_groups.repartition(tasks, "fp"), max_bits)
     second = components(bridges).select(F.col("node").alias("old"), F.col("root").alias("joined"))
     firsts = (first.select(F.col("node").alias("fp"), F.col("root").alias("old"))
               .union(second.select(F.col("old").alias("fp"), "old")).distinct())
-    return firsts.join(second, "old", "left").select("fp", F.coalesce("joined", "old").alias("root"))
+    return firsts.join(second.hint("merge"), "old", "left").select("fp", F.coalesce("joined", "old").alias("root"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -140,9 +145,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
                                 _fingerprints("text", F.lit(shingle_words)).alias("fp")), "fingerprints")
     ids = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
     links = linked_fingerprints(ids.select("fp"), max_bits)
-    rooted = stored(ids.join(links, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root")), "rooted")
+    rooted = stored(ids.join(links.hint("merge"), "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root")), "rooted")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(stored(rooted.join(smallest, "root").select("fp", "root", "component_id"), "named"), "fp")
+    named = stored(rooted.join(smallest.hint("merge"), "root").select("fp", "root", "component_id"), "named")
+    return marked.join(named.hint("merge"), "fp")
 
 
 def text_hash() -> Column:

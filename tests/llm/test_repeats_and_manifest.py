@@ -146,3 +146,16 @@ def test_groups_of_fingerprints_equal_those_of_all_pairs(spark, bits):
     for row in simhash.linked_fingerprints(spark.createDataFrame(signed, "fp long"), bits).collect():
         found.setdefault(row["root"], set()).add(row["fp"] % (1 << 64))
     assert {frozenset(g) for g in found.values()} == {frozenset(g) for g in group.values() if len(g) > 1}
+
+
+def test_groups_are_found_without_a_broadcast(spark):
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join(words), " ".join(words[:-1] + ["other"]), "something else entirely, in a few words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        groups = simhash.near_duplicate_groups(docs)
+        found = {r["doc_id"]: r["component_id"] for r in groups.collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert (found[0], found[1], found[3]) == (0, 0, 3)
