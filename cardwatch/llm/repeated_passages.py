@@ -13,8 +13,10 @@ But a corpus has as many suffixes as bytes.  So the work is narrowed in steps th
 3. The suffixes of these are sorted, those of an anchor in one task.  Prefix sums of a polynomial give the hash of any part of the
    bytes, so a binary search finds how far two suffixes agree, and a merge sort needs few such comparisons.  Neighbours
    that agree in LENGTH bytes by their hashes are compared byte by byte.
-4. An anchor with more than MOST_STRETCHES different stretches would be too much for one task.  Its strings are sorted like the
-   stretches in step 2 instead, each under two independent hashes, so equal ones stand side by side in however many tasks.
+4. An anchor with more than MOST_STRETCHES different stretches would be too much for one task.  These are cut into pieces of
+   PIECES strings and sorted as in step 2, under the hashes of the bytes that all strings of a piece share and of all its bytes.
+   Pieces that are still open are cut into smaller ones.  At last each string stands alone, under two independent hashes, so
+   equal ones are side by side in however many tasks.
 
 Defined results: a null or empty text has no bytes, and texts shorter than LENGTH stay whole.  Repeated rows are texts of their
 own, so they remove each other.  Rows of the same doc_id, or without one, are told apart by their texts.
@@ -22,7 +24,7 @@ own, so they remove each other.  Rows of the same doc_id, or without one, are to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import groupby
 
@@ -36,11 +38,13 @@ from cardwatch.llm.storage import stored
 LENGTH = 200
 ANCHOR = 40
 MOST_STRETCHES = 1000
+PIECES = (32, 6, 1)  # strings in a piece of a stretch, from step to step
 BLOCK = 1 << 20  # strings of a long text that are looked at together
 PLACE_BITS = 21  # enough for a place in a block
 BASES = (0x5DEECE66D1A2B3C5, 0xD1342543DE82EF95)  # odd, so that they have an inverse modulo 2^64
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 SUFFIXES_AT_ONCE = 200_000
+ROWS_AT_ONCE = 2000
 KEY = ("doc_id", "text_hash")
 
 
@@ -237,15 +241,17 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                           names=["doc_id", "text_hash", "begin", "end"])
 
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    waiting, suffixes = [], 0
+    waiting, suffixes, size = [], 0, 0
     for _, group in groupby(rows, lambda row: row[0]):
         group = list(group)
         if len(group) > 1:
             waiting += group
             suffixes += sum(len(row[5]) - LENGTH + 1 for row in group)
-        if suffixes > SUFFIXES_AT_ONCE:
+            size += sum(len(row[5]) for row in group)
+        # Short stretches have many bytes for each suffix.
+        if suffixes > SUFFIXES_AT_ONCE or size > BLOCK:
             yield result(waiting)
-            waiting, suffixes = [], 0
+            waiting, suffixes, size = [], 0, 0
     if waiting:
         yield result(waiting)
 
@@ -270,17 +276,42 @@ def _bytes_of_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                              names=["anchor", "doc_id", "text_hash", "begin", "lead", "data", "crowded"])
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of the stretches (doc_id, text_hash, begin, data) as a stretch of its own, under two hashes of all its bytes."""
-    for batch in batches:
-        for doc_id, text_hash, begin, data in zip(*(column.to_pylist() for column in batch.columns)):
-            data = np.frombuffer(data, np.uint8)
-            places = np.arange(len(data) - LENGTH + 1)
-            hashes = [_spread(Hashes(data, which).of(places, places + LENGTH)).view(np.int64) for which in (0, 1)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([doc_id] * len(places), pa.int64()), pa.array([text_hash] * len(places), pa.int32()),
-                 pa.array(places + begin), pa.array(np.ones(len(places), np.int32)), *map(pa.array, hashes)],
-                names=["doc_id", "text_hash", "begin", "strings", "anchor", "whole"])
+def pieces(stretch: pa.RecordBatch, most: int) -> pa.RecordBatch:
+    """Stretches (doc_id, text_hash, begin, lead, data) cut into pieces of at most so many strings, which are stretches themselves.
+
+    They are cut at fixed distances from the anchor, so equal strings come to pieces that share the bytes under anchor.
+    """
+    texts = stretch.column(4).to_pylist()
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    counts = lengths - LENGTH + 1
+    row = np.repeat(np.arange(len(texts)), counts)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = (np.cumsum(lengths) - lengths)[row] + inside
+    lead = stretch.column(3).to_numpy()[row] - inside
+    part = lead // most
+    first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    strings = np.diff(np.append(first, len(row)))
+    begins, ends = place[first], place[first] + strings + LENGTH - 1
+    shared = begins + lead[first] - part[first] * most
+    anchor = _spread(Hashes(data).of(shared, shared + LENGTH - most + 1))
+    whole = _spread(Hashes(data, 1).of(begins, ends))
+    row = row[first]
+    keys = [stretch.column(i).take(pa.array(row)) for i in (0, 1)]
+    kept = [data[b:e].tobytes() for b, e in zip(begins.tolist(), ends.tolist())] if most > 1 else [None] * len(row)
+    return pa.RecordBatch.from_arrays(
+        [*keys, pa.array(stretch.column(2).to_numpy()[row] + inside[first]), pa.array(strings, pa.int32()), pa.array(lead[first], pa.int32()),
+         pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(kept, pa.binary())],
+        names=["doc_id", "text_hash", "begin", "strings", "lead", "anchor", "whole", "data"])
+
+
+def _cut_to(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield pieces(batch.slice(at, ROWS_AT_ONCE), most)
+
+    return cut
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -309,21 +340,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     opened = marks.where("open")
     crowded = opened.groupBy("anchor").count().where(F.col("count") > MOST_STRETCHES).select("anchor", F.lit(True).alias("crowded"))
-    opened = opened.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    opened = opened.join(crowded.hint("merge"), "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     each = opened.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "begin", "strings", "lead", "crowded")).alias("open"))
-    wanted = long_enough.join(each, _same_text(long_enough, each)).select(each["doc_id"], each["text_hash"], "open", "text")
+    wanted = long_enough.join(each.hint("merge"), _same_text(long_enough, each)).select(each["doc_id"], each["text_hash"], "open", "text")
     parts = stored(wanted.mapInArrow(_bytes_of_open, "anchor long, doc_id long, text_hash int, begin long, lead int, data binary, "
                                                      "crowded boolean"), "open")
 
     place = "doc_id long, text_hash int, begin long"
     few = parts.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
     spans = spans.unionByName(few.mapInArrow(_sorted_groups, f"{place}, end long"))
-    strings = parts.where("crowded").select(*KEY, "begin", "data").mapInArrow(_single_strings, f"{place}, strings int, anchor long, whole long")
-    sorted_strings = stored(_marked(stored(strings, "strings")), "marks")
+    opened = parts.where("crowded")
+    for most in PIECES:
+        cut = opened.select(*KEY, "begin", "lead", "data").mapInArrow(_cut_to(most), f"{kind}, data binary")
+        marks = stored(_marked(stored(cut, "pieces")), "marks")
+        spans, opened = spans.unionByName(marks.where("repeated").select(*KEY, "begin", end)), marks.where("open")
     # The first and the last row of each task are open; their equals in the tasks beside are open too.
     equal = F.count("*").over(Window.partitionBy("anchor", "whole"))
-    ends = sorted_strings.where("open").withColumn("equal", equal).where("equal > 1").drop("equal")
-    return spans.unionByName(sorted_strings.where("repeated").unionByName(ends).select(*KEY, "begin", end))
+    ends = opened.withColumn("equal", equal).where("equal > 1")
+    return spans.unionByName(ends.select(*KEY, "begin", end))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,7 +388,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = _texts(docs)
     spans = repeated_spans(docs).groupBy(*KEY).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    return texts.join(spans, _same_text(texts, spans), "left").select(texts["doc_id"], "text", "spans").mapInArrow(
+    return texts.join(spans.hint("merge"), _same_text(texts, spans), "left").select(texts["doc_id"], "text", "spans").mapInArrow(
         _cut, "doc_id long, removed array<struct<begin:long,end:long>>, kept binary")
 
 

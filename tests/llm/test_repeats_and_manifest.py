@@ -148,6 +148,19 @@ def test_groups_of_fingerprints_equal_those_of_all_pairs(spark, bits):
     assert {frozenset(g) for g in found.values()} == {frozenset(g) for g in group.values() if len(g) > 1}
 
 
+def test_many_short_stretches_are_sorted_in_parts():
+    repeated_passages._powers.cache_clear()
+    rng = random.Random(5)
+    # Made-up bytes: pairs of stretches of a single string, of which every other pair is equal.
+    texts = [rng.randbytes(repeated_passages.LENGTH) for _ in range(12_000)]
+    rows = [(i // 2, i, 0, 0, 0, texts[i - i % 2] if i % 4 < 2 else texts[i]) for i in range(len(texts))]
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+    batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                       names=["anchor", "doc_id", "text_hash", "begin", "lead", "data"])
+    found = [i for part in repeated_passages._sorted_groups(iter([batch])) for i in part.column(0).to_pylist()]
+    assert sorted(found) == [i for i in range(len(texts)) if i % 4 < 2]
+
+
 def test_groups_are_found_without_a_broadcast(spark):
     words = [f"word{i}" for i in range(60)]
     texts = [" ".join(words), " ".join(words), " ".join(words[:-1] + ["other"]), "something else entirely, in a few words"]
