@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_MONITOR, METRICS, MINUTE_KEY, MonitorSettings
-from cardwatch.functions.columns import flag_column, minute_start, robust_score, unix_micros
+from cardwatch.functions.columns import MICROS_PER_MINUTE, flag_column, minute_start, robust_score, unix_micros, utc_time
 from cardwatch.operators.baseline import verdict_columns
 from cardwatch.operators.metrics import minute_metrics
 from cardwatch.plans.alert_log import LOG_COLUMNS, new_alerts, stored_log
@@ -38,26 +38,49 @@ def _to_us(moment: datetime) -> int:
     return (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
 
 
+def with_first_run(minutes: DataFrame, runs: list[datetime]) -> DataFrame:
+    """Minutes with first_run, the number of the first run after their start; those before all runs have 0."""
+    times = F.array(*[F.lit(_to_us(r)) for r in runs])
+    between = F.sequence(F.get(times, F.col("id")), F.get(times, F.col("id") + 1) - MICROS_PER_MINUTE, F.lit(MICROS_PER_MINUTE))
+    later = minutes.sparkSession.range(len(runs) - 1).select(F.explode(between).alias("start"), (F.col("id") + 1).alias("number"))
+    return (minutes.join(later, unix_micros(minute_start()) == F.col("start"), "left")
+            .select(*minutes.columns, F.coalesce("number", F.lit(0)).alias("first_run")))
+
+
 def value_counts(minutes: DataFrame) -> DataFrame:
-    """(merchant_id, since, metric, value, count): minutes of a merchant with this value, by the first run that sees them."""
+    """(merchant, since, metric, value, count): minutes of a merchant with this value, by the first run that sees them."""
     values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m, _ in METRICS])
-    return (minutes.select("merchant_id", "since", F.inline(values)).where("value is not null")
-            .groupBy("merchant_id", "since", "metric", "value").count())
+    return (minutes.select(F.col("merchant_id").alias("merchant"), "since", F.inline(values))
+            .groupBy("merchant", "since", "metric", "value").count())
+
+
+def median_stretches(counts: DataFrame) -> DataFrame:
+    """(merchant, metric, stretch, median, begin, end): successive runs that a metric's median stays the same for."""
+    of_metric = Window.partitionBy("merchant", "metric").orderBy("since")
+    medians = (counts.withColumn("median", F.percentile("value", F.lit(0.5), F.col("count")).over(of_metric))
+               .groupBy("merchant", "metric", "since").agg(F.first("median").alias("median")))
+    moved = (~F.col("median").eqNullSafe(F.lag("median").over(of_metric))).cast("int")
+    return (medians.withColumn("moved", moved).withColumn("stretch", F.sum("moved").over(of_metric))
+            .groupBy("merchant", "metric", "stretch")
+            .agg(F.first("median").alias("median"), F.min("since").alias("begin"), F.max("since").alias("end")))
 
 
 def run_baselines(minutes: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
-    """(merchant, run, median_<m>, sd_<m>) for each run that sees new minutes (merchant_id, since, metrics) of a merchant."""
-    runs = minutes.groupBy(F.col("merchant_id").alias("merchant")).agg(F.collect_set("since").alias("runs"))
+    """(merchant, run, median_<m>, sd_<m>) for each run that sees new minutes (merchant_id, since, metrics) of a merchant.
+
+    Counts are added up from run to run, never copied to each run.  Deviations add up only as long as the median stays the
+    same, so the counts are copied once for each stretch of runs with one median.
+    """
     counts = value_counts(minutes)
-    seen = counts.join(runs, counts["merchant_id"].eqNullSafe(runs["merchant"])).select(
-        "merchant", "metric", "value", "count", F.explode(F.filter("runs", lambda run: run >= F.col("since"))).alias("run"))
-    # Values that came with different runs are separate rows; percentile adds up their counts.
-    of_run = Window.partitionBy("merchant", "run", "metric")
-    centred = seen.withColumn("median", F.percentile("value", F.lit(0.5), F.col("count")).over(of_run))
-    spread = centred.groupBy("merchant", "run", "metric").agg(
-        F.max("median").alias("median"),
-        (F.percentile(F.abs(F.col("value") - F.col("median")), F.lit(0.5), F.col("count")) * settings.scale_factor).alias("sd"))
-    return spread.groupBy("merchant", "run").agg(*[
+    stretches = median_stretches(counts).withColumnsRenamed({"merchant": "of", "metric": "measured"})
+    seen = counts.join(stretches, counts["merchant"].eqNullSafe(stretches["of"]) & (F.col("metric") == F.col("measured"))
+                       & (F.col("since") <= F.col("end")))
+    deviations = (seen.groupBy("merchant", "metric", "stretch", "median", F.greatest("since", "begin").alias("run"),
+                               F.abs(F.col("value") - F.col("median")).alias("deviation"))
+                  .agg(F.sum("count").alias("count")))
+    of_stretch = Window.partitionBy("merchant", "metric", "stretch").orderBy("run")
+    spread = F.percentile("deviation", F.lit(0.5), F.col("count")).over(of_stretch) * settings.scale_factor
+    return deviations.withColumn("sd", spread).groupBy("merchant", "run").agg(*[
         F.max(F.when(F.col("metric") == m, F.col(part))).alias(f"{part}_{m}") for m, _ in METRICS for part in ("median", "sd")])
 
 
@@ -71,14 +94,17 @@ def _within_reach(settings: MonitorSettings) -> Column:
     return reached & (F.col("total_transactions") >= settings.min_volume)
 
 
-def first_alerts(minutes: DataFrame, runs: list[datetime], settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
+def first_alerts(minutes: DataFrame, begin: int, runs: list[datetime], settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
     """For each minute that alerts at any of the runs, its log row as of the first such run.
 
-    Few minutes ever come near a threshold, so only these are compared with each run's own baseline.
+    The minutes have their first_run; begin is the number of the first of these runs.  Few minutes ever come near a threshold, so
+    only these are compared with each run's own baseline.
     """
     times = F.array(*[F.lit(_to_us(r)) for r in runs])
-    start = unix_micros(minute_start())
-    seen = minutes.withColumn("since", F.size(F.filter(times, lambda run: run <= start))).where(F.col("since") < len(runs))
+    dated = minutes.withColumn("since", F.greatest(F.col("first_run") - begin, F.lit(0))).where(F.col("since") < len(runs))
+    # A merchant without a minute of enough volume never alerts, so it needs no baselines.
+    busy = dated.where(F.col("total_transactions") >= settings.min_volume).select(F.col("merchant_id").alias("busy")).distinct()
+    seen = dated.join(busy, dated["merchant_id"].eqNullSafe(busy["busy"]), "left_semi")
     table = scratch_path(minutes.sparkSession, "run_baselines")
     run_baselines(seen, settings).write.parquet(table)
     baselines = minutes.sparkSession.read.parquet(table)
@@ -109,15 +135,15 @@ def backfill_alert_log(spark: SparkSession, tx: DataFrame, runs: list[datetime],
     no run.
     """
     log = stored_log(spark, log_dir)
-    chunks = {f"until-{_to_us(chunk[-1])}": chunk for chunk in
-              (runs[at:at + runs_per_chunk] for at in range(0, len(runs), runs_per_chunk))}
+    chunks = {f"until-{_to_us(runs[at:at + runs_per_chunk][-1])}": at for at in range(0, len(runs), runs_per_chunk)}
     finished = log.finished()
-    left = {name: chunk for name, chunk in chunks.items() if name not in finished}
+    left = {name: at for name, at in chunks.items() if name not in finished}
     if left:
         table = scratch_path(spark, "backfill_minutes")
-        minute_metrics(tx.where("timestamp is not null"), settings).write.parquet(table)
+        minutes = minute_metrics(tx.where(F.col("timestamp") < utc_time(runs[-1])), settings)
+        with_first_run(minutes, runs).write.parquet(table)
         minutes = spark.read.parquet(table)
-        for name, chunk in left.items():
-            found = first_alerts(minutes, chunk, settings).withColumn("is_alert", F.lit(True))
+        for name, at in left.items():
+            found = first_alerts(minutes, at, runs[at:at + runs_per_chunk], settings).withColumn("is_alert", F.lit(True))
             log.add(name, new_alerts(found, log.read(), F.col("recorded_at")))
     return log.read().select(*LOG_COLUMNS)

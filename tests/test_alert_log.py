@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch import jobs
+from cardwatch.config import METRICS
+from cardwatch.operators.baseline import merchant_medians, merchant_scales
 from cardwatch.operators.monitor import card_testing_monitor
 from cardwatch.plans import alert_log, backfill
 from cardwatch.plans import alert_log_sql as S
@@ -89,3 +91,28 @@ def test_backfill_equals_run_by_run_replay(spark, folder):
     assert normalized_rows(spark_rows(again)) == want
     at_once = backfill.backfill_alert_log(spark, tx, runs, scratch_path(spark, "backfill"))
     assert normalized_rows(spark_rows(at_once)) == want
+
+
+def test_runs_with_one_median_share_their_counts(spark):
+    """A merchant's counts are copied once for each median, not once for each run."""
+    counts = spark.createDataFrame([(None, "pct_success", run, 50.0 if run < 40 else 80.0, 1) for run in range(100)],
+                                   "merchant string, metric string, since long, value double, count long")
+    stretches = backfill.median_stretches(counts).orderBy("begin").select("median", "begin", "end").collect()
+    assert [tuple(row) for row in stretches] == [(50.0, 0, 78), (65.0, 79, 79), (80.0, 80, 99)]
+
+
+def test_baselines_of_each_run_match_its_minutes(spark):
+    """Medians that move and come back, and metrics without a value, against the baseline of each run's own minutes."""
+    names = [name for name, _ in METRICS]
+    rows = [(merchant, since, *[None if (since + i) % 4 == 0 else float((since * since + 3 * i) % 7) for i in range(len(names))])
+            for merchant in (None, "shop") for since in (0, 0, 1, 3, 4, 4, 7, 8)]
+    minutes = spark.createDataFrame(rows, f"merchant_id string, since long, {', '.join(f'{n} double' for n in names)}")
+    got = {(r["merchant"], r["run"]): r.asDict() for r in backfill.run_baselines(minutes).collect()}
+    assert len(got) == 12
+    for run in (0, 1, 3, 4, 7, 8):
+        seen = minutes.where(F.col("since") <= run)
+        for part in (merchant_medians(seen).drop("minutes"), merchant_scales(seen)):
+            for want in part.collect():
+                found = got[want["merchant_id"], run]
+                assert {k: found[k] for k in want.asDict() if k != "merchant_id"} == pytest.approx(
+                    {k: v for k, v in want.asDict().items() if k != "merchant_id"})
