@@ -6,7 +6,10 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cardwatch import jobs
+from cardwatch.operators import approx
 
 from .conftest import tables_dir
 from .monitor_reference import reference
@@ -36,6 +39,12 @@ def test_sketched_distinct_counts(spark, folder):
     assert misses <= 0.02 * 3 * len(got)
 
 
+def test_sketches_of_few_values_are_small(spark):
+    cards = spark.createDataFrame([("",), ("a",), ("b",), ("a",), (None,)], "card_id string")
+    size, count = cards.agg(F.length(approx.distinct_sketch("card_id")), approx._approx_distinct("card_id")).first()
+    assert size < 100 and count == 3
+
+
 def test_sketched_medians_rank_bounds(spark):
     path = tables_dir("sf0.1")
     con = reference(path)
