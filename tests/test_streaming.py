@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cardwatch import jobs
 from cardwatch.operators.metrics import minute_metrics
 from cardwatch.operators.monitor import card_testing_monitor
 from cardwatch.plans.dashboard import volume_timeline
@@ -109,3 +110,8 @@ def test_minutes_appear_once_the_watermark_has_passed_them(spark):
     assert minutes() == {0: 2, 1: 1}
     live.finish()
     assert minutes() == {0: 2, 1: 1, 3: 1, 4: 1}
+
+
+def test_messages_of_one_file_are_decoded_by_several_tasks(spark):
+    day = jobs.stream_ingest(spark, tables_dir("odd")).where("date = '2024-05-06'")
+    assert day.select(F.input_file_name()).distinct().count() == spark.sparkContext.defaultParallelism > 1
