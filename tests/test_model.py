@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch import jobs
 from cardwatch.operators import model, rules
 from cardwatch.sources.transactions import read_labels, read_transactions
 
@@ -73,3 +74,11 @@ def test_hybrid_keeps_rule_recall_with_precision(trained):
     # rule hits are kept as they are; what the model adds must be mostly right
     if c["added_tp"] + c["added_fp"]:
         assert c["added_tp"] / (c["added_tp"] + c["added_fp"]) >= 0.5
+
+
+def test_first_scoring_uses_the_frame_of_its_training(spark, monkeypatch):
+    """Where no model is saved yet, the features of all transactions are computed once for training and scoring."""
+    made, features = [], jobs.rules.event_features
+    monkeypatch.setattr(jobs.rules, "event_features", lambda *args, **kwargs: made.append(1) or features(*args, **kwargs))
+    scored = jobs.attack_model_scores(spark, tables_dir("odd"))
+    assert len(made) == 1 and scored.count() == jobs.transactions(spark, tables_dir("odd")).count()
