@@ -55,6 +55,29 @@ def test_same_seed_same_model(trained):
     assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
 
 
+def test_rows_that_are_alike_are_trained_on_together(spark):
+    """The forest's rows grow with the different inputs, not with the table, and stand for every training row."""
+    # Made-up inputs: 30,000 rows of six kinds, and a single one.
+    kinds = spark.range(30_000).select(*[(F.col("id") % 3).cast("double").alias(x) for x in model.INPUTS],
+                                       (F.col("id") % 2).cast("double").alias("_label"))
+    single = spark.createDataFrame([(float("nan"), -0.02, 0.0, 1.0, 1234.5, 23.0, 1.0)], kinds.schema)
+    rows = model.weighted_rows(kinds.unionByName(single), 600).collect()
+    assert 600 <= len(rows) <= 607
+    assert sum(r["_weight"] for r in rows) == pytest.approx(30_001)
+    assert [r["_weight"] for r in rows if r["_x_amount"] == 1200.0] == [1.0]
+    few = model.weighted_rows(kinds, 30_000)
+    assert few.count() == 30_000 and few.where("_weight != 1").isEmpty()
+
+
+def test_forest_of_weighted_rows_is_as_good_and_repeatable(trained):
+    frame, _, _, _ = trained
+    settings = model.ForestSettings(seed=7, single_rows=10_000)
+    (_, first, _), (_, second, _) = (model.train_and_test(frame, settings) for _ in range(2))
+    assert model.roc_area(first) >= 0.97
+    columns = ["transaction_id", "score"]
+    assert first.select(*columns).exceptAll(second.select(*columns)).isEmpty()
+
+
 def test_hybrid_keeps_rule_recall_with_precision(trained):
     frame, fitted, test, cut = trained
     hybrid = model.hybrid_verdicts(model.score(frame, fitted))
