@@ -17,6 +17,14 @@ def test_scanning_tasks_hold_no_counts(spark):
     assert "HashAggregate" in above and "Aggregate" not in scanning
 
 
+def test_partitions_of_counted_values_are_not_joined(spark):
+    """Joined up to 64 MB of shuffled rows, a partition's counts would take a task more than 1 GB."""
+    tx = read_transactions(spark, tables_dir("odd") + "/payment_txns.parquet")
+    plan = minute_metrics(tx)._jdf.queryExecution().executedPlan().toString()
+    counted = next(line for line in reversed(plan.splitlines()) if "Exchange hashpartitioning" in line)
+    assert f", {spark.conf.get('spark.sql.shuffle.partitions')}), REPARTITION_BY_NUM" in counted
+
+
 def test_equal_values_count_once(spark):
     # Made-up payments of one minute, with both zeros, a missing card and a repeated one.
     at = dt.datetime(2024, 5, 6, 0, 0, 1)
