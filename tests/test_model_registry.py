@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch import jobs
 from cardwatch.operators import model, rules
@@ -50,3 +51,16 @@ def test_one_class_gives_no_area_and_changes_nothing(spark):
 @pytest.mark.parametrize("scores,area", [([(0.1, False), (0.9, True)], 1.0), ([(0.5, False), (0.5, True)], 0.5), ([(0.5, True)], None)])
 def test_area_under_the_curve(spark, scores, area):
     assert model.roc_area(spark.createDataFrame(scores, "score double, is_attack boolean")) == area
+
+
+def test_area_needs_each_score_once(spark):
+    # Made-up scores, counted as they are computed.
+    computed = spark.sparkContext.accumulator(0)
+
+    def score(i: int) -> float:
+        computed.add(1)
+        return i % 10 / 10
+
+    scored = spark.range(100).select(F.udf(score, "double")("id").alias("score"), (F.col("id") % 10 >= 5).alias("is_attack"))
+    assert model.roc_area(scored) == 1.0
+    assert computed.value == 100
