alert_messages: run the rules once for events and attack windows

Symptom: the alert feed shuffled far more than it read, because the rules ran again for each use of the flagged payments.
Evidence: over 1.55 million payments a run on 3 executors of 2 cores had 13 window steps, 331 MB of shuffle written, 446 MB read, and 393 CPU seconds a GB.
Fix: the flagged payments are stored once in the scratch folder; event messages and attack windows are both built from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 646 s, shuffle 3.33 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.98 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 805 -> 738 MB; at 6 GB of input CPU 3524 -> 1928 s, shuffle 19.94 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.01 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 638 -> 573 MB; with hot keys, at 1 GB of input CPU 994 -> 751 s, shuffle 3.70 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.44 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -354,9 +354,14 @@ def attack_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert feed, published to a message sink and read back."""
-    verdicts = _flagged(spark, tables_dir)
-    windows = sessions.attack_windows(verdicts.where(F.col("is_fraud") & F.col("merchant_id").isNotNull()))
+    """The alert feed, published to a message sink and read back.
+
+    Events and windows both come from the flagged rows.  These are stored first, so that the rules, which shuffle every
+    transaction, run once.
+    """
+    flagged = _flagged(spark, tables_dir).where(F.col("is_fraud")).select(*feed.EVENT_FIELDS, "is_fraud")
+    verdicts = spark.read.schema(flagged.schema).parquet(write_version(flagged, scratch_path(spark, "flagged_events")))
+    windows = sessions.attack_windows(verdicts.where(F.col("merchant_id").isNotNull()))
     version = write_version(feed.alert_messages(verdicts, windows), scratch_path(spark, "alert_feed"))
     return spark.read.parquet(version).select("kind", "key", "value")
 
