@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from cardwatch import jobs
+from cardwatch.sources.transactions import TXN_SCHEMA
 
-from .conftest import assert_same_rows, tables_dir
+from .conftest import assert_same_rows, normalized_rows, tables_dir
 from .monitor_reference import COLUMNS, reference
 
 BUCKETED = """SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS date, hour("timestamp" AT TIME ZONE 'UTC') AS hour,
@@ -43,3 +46,29 @@ def test_view_shows_new_files(spark, tmp_path):
     assert spark.sql(total).first()[0] == 50
     rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/txns")
     assert spark.sql(total).first()[0] == 100
+
+
+def test_view_deals_payments_once(spark):
+    """Each further exchange of payments would add a task's worth of sorted or counted rows to the one before."""
+    plan = jobs.monitor_view(spark, tables_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    scored, counted, scanned = plan.split("Exchange hashpartitioning")
+    assert "Window" in scored and "Window" not in counted and "Aggregate" not in scanned
+    assert "REPARTITION_BY_NUM" in scanned  # not joined to partitions whose counts outgrow a task's memory
+
+
+def test_view_of_odd_payments_equals_the_monitor(spark, tmp_path):
+    # Made-up payments: both zeros, not-a-number and missing amounts, repeated rows, and missing cards, merchants and times.
+    at = dt.datetime(2024, 5, 6, 0, 0, 1)
+    rows = [("1", at, 0.0, "shop", "a", "10.0.0.1", "approved"), ("2", at, -0.0, "shop", "a", "10.0.0.1", "declined"),
+            ("3", at, float("nan"), "shop", None, "10.0.0.2", "declined"), ("4", at, None, "shop", "b", None, None),
+            ("5", None, 3.0, "shop", "c", None, "approved"), ("5", None, 3.0, "shop", "c", None, "approved"),
+            (None, at, None, None, "d", "10.0.0.3", "pending"), (None, at, None, None, "d", "10.0.0.3", "pending"), (None,) * 7]
+    spark.createDataFrame(rows, TXN_SCHEMA).write.parquet(f"{tmp_path}/payment_txns.parquet")
+    found, expected = jobs.monitor_view(spark, str(tmp_path)), jobs.card_testing_monitor(spark, str(tmp_path))
+    assert normalized_rows(found.collect()) == normalized_rows(expected.collect())
+    assert found.count() == 4
+
+
+def test_view_of_no_payments_is_empty(spark, tmp_path):
+    spark.createDataFrame([], TXN_SCHEMA).write.parquet(f"{tmp_path}/payment_txns.parquet")
+    assert jobs.monitor_view(spark, str(tmp_path)).count() == 0
