alert_messages: shuffle context payments without the columns that the rules don't count

Symptom: most of the alert feed's remaining shuffle is the rules' exchange, in which about half of the payments travel twice, the second time only as context for the next time bucket.
Evidence: over 1.55 million payments a run on 3 executors of 2 cores wrote 217 MB of shuffle, 195 MB of it in that exchange, with 2.3 million rows.
Fix: the context copies leave out ids and merchants, and the time travels once in each row instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 646 s, shuffle 3.33 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.98 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 805 -> 738 MB; at 6 GB of input CPU 3524 -> 1928 s, shuffle 19.94 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.01 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 638 -> 573 MB; with hot keys, at 1 GB of input CPU 994 -> 751 s, shuffle 3.70 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.44 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -54,17 +54,22 @@ def source_frame_features(tx: DataFrame, settings: RuleSettings = DEFAULT_RULES,
     bucket = int(settings.bucket_seconds) * MICROS_PER_SECOND
 
     known = F.col(source).isNotNull() & F.col("timestamp").isNotNull()
-    timed = tx.where(known).select(*cols, unix_micros("timestamp").alias("_t"))
-    own = F.floor(F.col("_t") / bucket)
-    last_needed = F.floor((F.col("_t") + width - 1) / bucket)
+    timed = tx.where(known)
+    at = unix_micros("timestamp")
+    own = F.floor(at / bucket)
+    last_needed = F.floor((at + width - 1) / bucket)
     # each row is owned by its bucket and is context for the next one when it
     # can still be inside a frame there
     copies = F.when(last_needed > own, F.array(
         F.struct(own.alias("_b"), F.lit(True).alias("_own")),
         F.struct((own + 1).alias("_b"), F.lit(False).alias("_own")))
     ).otherwise(F.array(F.struct(own.alias("_b"), F.lit(True).alias("_own"))))
-    placed = (timed.select("*", F.inline(copies))
-              .repartition(F.col(source), F.col("_b")))
+    # context is only counted, so it travels without the columns that no count needs
+    counted = {source, "timestamp", "card_id", "amount", "status"}
+    carried = [F.col(c) if c in counted else F.when(F.col("_own"), F.col(c)).alias(c) for c in cols]
+    placed = (timed.select("*", F.inline(copies)).select(*carried, "_b", "_own")
+              .repartition(F.col(source), F.col("_b"))
+              .withColumn("_t", at))
 
     by_card = Window.partitionBy(source, "_b", "card_id").orderBy("_t")
     prev = F.when(F.col("card_id").isNotNull(), F.lag("_t").over(by_card))

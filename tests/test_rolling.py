@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -58,3 +59,11 @@ def test_matches_brute_force_on_one_busy_source(spark):
         rows.append((f"b{i}", ts, float(i % 13), "m", f"card{i % 37}", "10.0.0.1",
                      "declined" if i % 4 else "approved"))
     _check(spark.createDataFrame(rows, TXN_SCHEMA), RuleSettings(bucket_seconds=60))
+
+
+def test_context_rows_carry_only_what_is_counted(spark):
+    tx = read_transactions(spark, tables_dir("odd") + "/payment_txns.parquet")
+    plan = source_frame_features(tx)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan.rsplit("Exchange hashpartitioning", 1)[1]
+    for name in ("transaction_id", "merchant_id"):
+        assert re.search(rf"CASE WHEN _own#\d+ THEN {name}#\d+ END AS {name}", shuffled)
